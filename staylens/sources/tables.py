@@ -56,3 +56,22 @@ def sql_source(spark: SparkSession, base_dir: str, sql: str) -> DataFrame:
     """
     register_views(spark, base_dir)
     return spark.sql(sql)
+
+
+def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one warehouse table as a stream of arriving files (declared schema).
+
+    A table stored as a folder streams every file that lands in it.  A table
+    stored as a single file is watched through its parent folder, limited to
+    that file name.
+    """
+    import os
+
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path.startswith("file:") or "://" not in path
+    if local and os.path.isfile(path.removeprefix("file:")):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)
