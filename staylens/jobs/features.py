@@ -175,3 +175,45 @@ def stays_unmatched_demographics(spark: SparkSession, base_dir: str) -> DataFram
     """Closed stays without demographics and why."""
     t = Tables(spark, base_dir)
     return feat.unmatched_demographics(t.icustays, t.admissions, t.patients)
+
+
+def chart_lateness_profile(spark: SparkSession, base_dir: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per chart date: rows, rows stored more than an hour late, largest and negative delays."""
+    from staylens.functions.expressions import elapsed_seconds
+    from staylens.sources.ingest import one_per_row_id
+
+    chart = Tables(spark, base_dir).chartevents.select("row_id", "charttime", "storetime")
+    rows = one_per_row_id(chart.where(F.col("storetime").isNotNull()))
+    delay = elapsed_seconds(F.col("charttime"), F.col("storetime"))
+    return rows.select(F.to_date("charttime").alias("chart_date"), delay.alias("delay")).groupBy("chart_date").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum(F.when(F.col("delay") > late_after_seconds, 1).otherwise(0)).cast("long").alias("late_rows"),
+        F.max("delay").alias("max_delay_seconds"),
+        F.sum(F.when(F.col("delay") < 0, 1).otherwise(0)).cast("long").alias("negative_rows"),
+    )
+
+
+def stays_per_item_approx(spark: SparkSession, base_dir: str, relative_sd: float = 0.01) -> DataFrame:
+    """Per charted item: exact row count and an approximate distinct-stay count (HyperLogLog++)."""
+    chart = Tables(spark, base_dir).chartevents.select("itemid", "icustay_id").where(F.col("icustay_id").isNotNull())
+    per_item = chart.groupBy("itemid").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.approx_count_distinct("icustay_id", relative_sd).alias("_stays"),
+    )
+    return per_item.select("itemid", "row_count", F.least(F.col("_stays"), F.col("row_count")).alias("stays"))
+
+
+def vitals_percentiles_approx(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 95th percentile of each first-day vital group over all stays."""
+    t = Tables(spark, base_dir)
+    ev = t.chartevents.select("icustay_id", "itemid", "charttime", "valuenum")
+    rows = feat.window_events(ev, t.icustays, "icustay_id", "intime", 0, preset.FIRST_DAY_HOURS)
+    vital = None
+    for name, ids in preset.VITAL_GROUPS.items():
+        cond = F.col("itemid").isin(list(ids))
+        vital = F.when(cond, F.lit(name)) if vital is None else vital.when(cond, F.lit(name))
+    grouped = rows.withColumn("vital", vital).where(F.col("vital").isNotNull()).groupBy("vital").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.percentile_approx("valuenum", [0.5, 0.95], accuracy).alias("_q"),
+    )
+    return grouped.select("vital", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
