@@ -156,6 +156,28 @@ class FitConfig:
     early_stopping_patience: int | None = None
 
 
+class EarlyStopping:
+    """Tracks the best validation loss and decides when to stop.
+
+    An epoch improves only if its loss is strictly below every earlier one
+    (NaN never improves).  ``update`` returns True when ``patience`` epochs
+    in a row have failed to improve; a patience of 0 acts as 1.
+    """
+
+    def __init__(self, patience: int | None):
+        self.patience = patience
+        self.best_loss = math.inf
+        self.best_epoch: int | None = None
+        self.waited = 0
+
+    def update(self, epoch: int, loss: float | None) -> bool:
+        if loss is not None and not math.isnan(loss) and loss < self.best_loss:
+            self.best_loss, self.best_epoch, self.waited = loss, epoch, 0
+            return False
+        self.waited += 1
+        return self.patience is not None and self.waited >= max(1, self.patience)
+
+
 @dataclass
 class FitResult:
     model: RegressorModel
@@ -233,7 +255,8 @@ def fit(
     v = np.zeros_like(theta)
     step = 0
     history: list[dict] = []
-    best_loss, best_theta, best_epoch, waited = math.inf, theta.copy(), None, 0
+    stopper = EarlyStopping(config.early_stopping_patience)
+    best_theta = theta.copy()
 
     out_schema = T.StructType([
         T.StructField("shard", T.IntegerType()), T.StructField("rows", T.LongType()),
@@ -309,15 +332,15 @@ def fit(
             record["val_loss"] = val_loss
             record["val_rmse"] = math.sqrt(val_mse) if val_mse is not None else None
             history.append(record)
-            if val_loss is not None and not math.isnan(val_loss) and val_loss < best_loss:
-                best_loss, best_theta, best_epoch, waited = val_loss, theta.copy(), epoch, 0
-            else:
-                waited += 1
-                if config.early_stopping_patience is not None and waited >= max(1, config.early_stopping_patience):
-                    break
+            stop = stopper.update(epoch, val_loss)
+            if stopper.best_epoch == epoch:
+                best_theta = theta.copy()
+            if stop:
+                break
         else:
             history.append(record)
 
+    best_epoch = stopper.best_epoch
     for h in history:
         h["best"] = h["epoch"] == best_epoch
     final = best_theta if (val_rows is not None and best_epoch is not None) else theta

@@ -99,6 +99,10 @@ def fill_statistics(
     if method not in FILL_METHODS:
         raise ValueError(f"numeric fill must be one of {FILL_METHODS}, got {method!r}")
     spark = df.sparkSession
+    if not columns:
+        return spark.createDataFrame(
+            [], "column_name string, fill_value double, missing_rows bigint, present_rows bigint"
+        )
     counts_row = df.agg(
         *[F.count(nan_to_null(F.col(c).cast("double"))).alias(f"p{i}") for i, c in enumerate(columns)],
         *([F.avg(nan_to_null(F.col(c).cast("double"))).alias(f"m{i}") for i, c in enumerate(columns)]
