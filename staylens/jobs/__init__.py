@@ -5,7 +5,8 @@
 tables, models, streaming checkpoints) write below the session's shared work
 folder (see :mod:`staylens.runtime`).  Reference SQL that states what a job
 returns sits beside the job code as ``<name>.sql`` (DuckDB dialect, over the
-tables registered as views under their own names).
+tables registered as views under their own names).  A reference file may
+use a shared sub-query from ``sql/parts`` by writing ``{{part_name}}``.
 """
 
 from __future__ import annotations
@@ -15,9 +16,18 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 
+def _inline_parts(text: str, depth: int = 0) -> str:
+    for part in sorted((SQL_DIR / "parts").glob("*.sql")):
+        token = "{{" + part.stem + "}}"
+        if token in text:
+            body = _inline_parts(part.read_text(), depth + 1) if depth < 5 else part.read_text()
+            text = text.replace(token, "(\n" + body.rstrip().rstrip(";") + "\n)")
+    return text
+
+
 def reference_sql(name: str) -> str:
     """The reference SQL text stating what job ``name`` returns."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return _inline_parts((SQL_DIR / f"{name}.sql").read_text())
 
 
 def reference_sql_names() -> list[str]:
