@@ -44,60 +44,134 @@ def to_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact, linearly interpolated quantiles of several columns in one plan.
+def _located_quantiles(cum: DataFrame, targets: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Join requested 0-based positions to cumulative (value, count) runs."""
+    positions = targets.select(*group_cols, F.explode(F.array("lo_pos", "hi_pos")).alias("pos")).distinct()
+    cond = [cum[c] == positions[c] for c in group_cols]
+    located = cum.join(
+        F.broadcast(positions),
+        [*cond, positions["pos"] >= cum["before"], positions["pos"] < cum["upto"]],
+        "inner",
+    ).select(*[cum[c] for c in group_cols], positions["pos"], cum["value"])
+    lo = located.withColumnRenamed("pos", "lo_pos").withColumnRenamed("value", "lo_value")
+    hi = located.withColumnRenamed("pos", "hi_pos").withColumnRenamed("value", "hi_value")
+    return (
+        targets.join(lo, [*group_cols, "lo_pos"], "left")
+        .join(hi, [*group_cols, "hi_pos"], "left")
+        .withColumn(
+            "quantile",
+            F.col("lo_value") + (F.col("h") - F.col("lo_pos")) * (F.col("hi_value") - F.col("lo_value")),
+        )
+    )
+
+
+def _target_positions(targets: DataFrame) -> DataFrame:
+    return (
+        targets.withColumn("h", (F.col("n") - 1).cast("double") * F.col("prob"))
+        .withColumn("lo_pos", F.floor("h").cast("long"))
+        .withColumn("hi_pos", F.ceil("h").cast("long"))
+    )
+
+
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], *, sketch_accuracy: int = 10_000
+) -> DataFrame:
+    """Exact, linearly interpolated quantiles of several columns.
 
     For ``n`` non-missing values of a column and probability ``p``, the
     result interpolates between the sorted values at 0-based positions
     ``floor(h)`` and ``ceil(h)`` with ``h = (n - 1) p``.  The median (p = 0.5)
     is therefore the mean of the two middle values for even ``n``.
 
-    Values are first reduced to distinct ``(column, value, count)`` rows with a
-    map-side combine, so the running counts are computed over distinct values,
-    not rows; the sort behind them spills to disk when it outgrows memory.
+    Work is distributed in two passes, so no task ever sorts a whole column:
+
+    1. one aggregation builds a mergeable rank sketch per column (Spark's
+       ``percentile_approx``) and brackets each target rank between two
+       values that lie ``2 / sketch_accuracy`` of the ranks below and above it;
+    2. one filtered pass counts, per target, the values below its bracket and
+       reduces the values inside it to distinct ``(value, count)`` pairs.
+
+    Only those bracketed pairs (about ``4 n / sketch_accuracy`` values) are
+    ranked exactly.  A bracket that misses its target, which the sketch's
+    rank guarantee rules out, is detected and that column falls back to
+    ranking all of its distinct values.
 
     Returns ``(column_name, prob_index, prob, quantile)``; a column without
     values yields NULL quantiles.
     """
     spark = df.sparkSession
+    long = to_long(df, columns)
+    probs = [float(p) for p in probs]
+    delta = 2.0 / sketch_accuracy
+    lows = [max(0.0, p - delta) for p in probs]
+    highs = [min(1.0, p + delta) for p in probs]
+    sketch = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("value", lows + highs, sketch_accuracy).alias("_q"),
+        F.min("value").alias("_min"),
+        F.max("value").alias("_max"),
+    ).collect()
+    stats = {r["column_name"]: r for r in sketch}
+    rows = []
+    for c in columns:
+        for i, p in enumerate(probs):
+            r = stats.get(c)
+            if r is None:
+                rows.append((c, i, p, 0, None, None))
+                continue
+            lo = r["_min"] if lows[i] == 0.0 else r["_q"][i]
+            hi = r["_max"] if highs[i] == 1.0 else r["_q"][len(probs) + i]
+            rows.append((c, i, p, int(r["n"]), float(lo), float(hi)))
+    targets = _target_positions(spark.createDataFrame(
+        rows, "column_name string, prob_index int, prob double, n long, lo_bound double, hi_bound double"
+    ))
+    bounds = F.broadcast(targets.select("column_name", "prob_index", "lo_bound", "hi_bound"))
+    tagged = long.join(bounds, "column_name")
+    below = (
+        tagged.where(F.col("value") < F.col("lo_bound"))
+        .groupBy("column_name", "prob_index").agg(F.count(F.lit(1)).alias("_below"))
+    )
+    inside = (
+        tagged.where((F.col("value") >= F.col("lo_bound")) & (F.col("value") <= F.col("hi_bound")))
+        .groupBy("column_name", "prob_index", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    w = Window.partitionBy("column_name", "prob_index").orderBy("value")
+    cum = (
+        inside.join(below, ["column_name", "prob_index"], "left")
+        .withColumn("upto", F.coalesce(F.col("_below"), F.lit(0))
+                    + F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("before", F.col("upto") - F.col("cnt"))
+        .drop("_below")
+    )
+    refined = _located_quantiles(cum, targets, ["column_name", "prob_index"]).persist()
+    missed = {
+        r["column_name"]
+        for r in refined.where(
+            (F.col("n") > 0) & (F.col("lo_value").isNull() | F.col("hi_value").isNull())
+        ).select("column_name").distinct().collect()
+    }
+    out = refined.select("column_name", "prob_index", "prob", "quantile")
+    if missed:
+        full = _full_quantiles(df, sorted(missed), probs)
+        out = out.where(~F.col("column_name").isin(sorted(missed))).unionByName(full)
+    return out
+
+
+def _full_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles by ranking every distinct value of each column."""
+    spark = df.sparkSession
     counts = to_long(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     w = Window.partitionBy("column_name").orderBy("value")
     cum = counts.withColumn("upto", F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    cum = cum.withColumn("n", F.sum("cnt").over(Window.partitionBy("column_name")))
     cum = cum.withColumn("before", F.col("upto") - F.col("cnt"))
-
+    sizes = counts.groupBy("column_name").agg(F.sum("cnt").alias("n"))
     grid = spark.createDataFrame(
         [(c, i, float(p)) for c in columns for i, p in enumerate(probs)],
         "column_name string, prob_index int, prob double",
     )
-    sizes = cum.select("column_name", "n").distinct()
-    targets = (
-        grid.join(sizes, "column_name", "left")
-        .withColumn("h", (F.col("n") - 1).cast("double") * F.col("prob"))
-        .withColumn("lo_pos", F.floor("h").cast("long"))
-        .withColumn("hi_pos", F.ceil("h").cast("long"))
-    )
-    # One row per requested position; the grid is columns x probabilities, so
-    # broadcasting it is bounded by the call, not by the data.
-    positions = targets.select("column_name", F.explode(F.array("lo_pos", "hi_pos")).alias("pos")).distinct()
-    located = cum.join(
-        F.broadcast(positions),
-        (cum["column_name"] == positions["column_name"])
-        & (positions["pos"] >= cum["before"])
-        & (positions["pos"] < cum["upto"]),
-        "inner",
-    ).select(cum["column_name"], positions["pos"], cum["value"])
-    lo = located.withColumnRenamed("pos", "lo_pos").withColumnRenamed("value", "lo_value")
-    hi = located.withColumnRenamed("pos", "hi_pos").withColumnRenamed("value", "hi_value")
-    out = (
-        targets.join(lo, ["column_name", "lo_pos"], "left")
-        .join(hi, ["column_name", "hi_pos"], "left")
-        .withColumn(
-            "quantile",
-            F.col("lo_value") + (F.col("h") - F.col("lo_pos")) * (F.col("hi_value") - F.col("lo_value")),
-        )
-    )
-    return out.select("column_name", "prob_index", "prob", "quantile")
+    targets = _target_positions(grid.join(sizes, "column_name", "left"))
+    located = _located_quantiles(cum, targets, ["column_name"])
+    return located.select("column_name", "prob_index", "prob", "quantile")
 
 
 def approx_quantiles(

@@ -156,3 +156,24 @@ def test_salted_interval_join_equals_broadcast(spark, data_root):
                       hot_key_buckets=4)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     assert "BroadcastNestedLoopJoin" not in b._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 5])
+def test_exact_quantiles_match_numpy(spark, accuracy):
+    rng = np.random.default_rng(3)
+    rows = [
+        (float(rng.integers(0, 40)) if i % 4 else None, float(rng.normal() * 100), float(i % 7) if i % 5 else None, None)
+        for i in range(6001)
+    ]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    probs = [i / 10 for i in range(11)]
+    from staylens.operators.aggregates import exact_quantiles
+
+    got = {(r[0], r[1]): r[3] for r in exact_quantiles(df, list("abcd"), probs, sketch_accuracy=accuracy).collect()}
+    for ci, c in enumerate("abcd"):
+        values = np.array([r[ci] for r in rows if r[ci] is not None])
+        for i, p in enumerate(probs):
+            if len(values) == 0:
+                assert got[(c, i)] is None
+            else:
+                assert math.isclose(got[(c, i)], float(np.quantile(values, p)), rel_tol=1e-12, abs_tol=1e-9)
