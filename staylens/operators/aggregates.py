@@ -73,8 +73,14 @@ def _target_positions(targets: DataFrame) -> DataFrame:
     )
 
 
+# Columns with at most this many values use Spark's exact in-memory
+# ``percentile`` aggregate (one pass); the bound is measured before it is used.
+IN_MEMORY_MAX_VALUES = 200_000
+
+
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probs: Sequence[float], *, sketch_accuracy: int = 10_000
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], *, sketch_accuracy: int = 10_000,
+    in_memory_max_values: int = IN_MEMORY_MAX_VALUES,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of several columns.
 
@@ -96,12 +102,25 @@ def exact_quantiles(
     rank guarantee rules out, is detected and that column falls back to
     ranking all of its distinct values.
 
+    A first pass counts each column's values; when every column has at most
+    ``in_memory_max_values`` of them, a single aggregation with Spark's exact
+    ``percentile`` (same interpolation) is used instead.
+
     Returns ``(column_name, prob_index, prob, quantile)``; a column without
     values yields NULL quantiles.
     """
     spark = df.sparkSession
-    long = to_long(df, columns)
     probs = [float(p) for p in probs]
+    values = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns]
+    sizes = df.agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(values)]).first()
+    if max([sizes[f"n{i}"] for i in range(len(columns))], default=0) <= in_memory_max_values:
+        row = df.agg(*[F.percentile(v, probs).alias(f"q{i}") for i, v in enumerate(values)]).first()
+        rows = [
+            (c, j, p, (row[f"q{i}"][j] if row[f"q{i}"] is not None else None))
+            for i, c in enumerate(columns) for j, p in enumerate(probs)
+        ]
+        return spark.createDataFrame(rows, "column_name string, prob_index int, prob double, quantile double")
+    long = to_long(df, columns)
     delta = 2.0 / sketch_accuracy
     lows = [max(0.0, p - delta) for p in probs]
     highs = [min(1.0, p + delta) for p in probs]

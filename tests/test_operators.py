@@ -158,8 +158,8 @@ def test_salted_interval_join_equals_broadcast(spark, data_root):
     assert "BroadcastNestedLoopJoin" not in b._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("accuracy", [10_000, 5])
-def test_exact_quantiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("accuracy,in_memory", [(10_000, 0), (5, 0), (10_000, 10**9)])
+def test_exact_quantiles_match_numpy(spark, accuracy, in_memory):
     rng = np.random.default_rng(3)
     rows = [
         (float(rng.integers(0, 40)) if i % 4 else None, float(rng.normal() * 100), float(i % 7) if i % 5 else None, None)
@@ -169,7 +169,8 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
     probs = [i / 10 for i in range(11)]
     from staylens.operators.aggregates import exact_quantiles
 
-    got = {(r[0], r[1]): r[3] for r in exact_quantiles(df, list("abcd"), probs, sketch_accuracy=accuracy).collect()}
+    got = {(r[0], r[1]): r[3] for r in exact_quantiles(df, list("abcd"), probs, sketch_accuracy=accuracy,
+                                                                  in_memory_max_values=in_memory).collect()}
     for ci, c in enumerate("abcd"):
         values = np.array([r[ci] for r in rows if r[ci] is not None])
         for i, p in enumerate(probs):
