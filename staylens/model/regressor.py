@@ -116,10 +116,10 @@ class RegressorModel:
         ]
         spark.createDataFrame(
             rows, "layer int, in_dim int, out_dim int, weights array<float>, bias array<float>"
-        ).coalesce(1).write.mode("overwrite").parquet(f"{path}/layers")
+        ).coalesce(1).write.mode("errorifexists").parquet(f"{path}/layers")
         meta = json.dumps({"input_dim": self.arch.input_dim, "hidden_dims": list(self.arch.hidden_dims),
                            "feature_names": self.feature_names})
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
+        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("errorifexists").parquet(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RegressorModel":

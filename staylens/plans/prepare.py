@@ -260,7 +260,7 @@ class PreprocessModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the learned state as a one-row Parquet table at ``path``."""
         spark.createDataFrame([(self.to_json(),)], "preprocess_model string").coalesce(1).write.mode(
-            "overwrite"
+            "errorifexists"
         ).parquet(path)
 
     @classmethod

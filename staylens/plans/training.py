@@ -37,10 +37,10 @@ class TrainingSet:
     def write(self, spark: SparkSession, path: str) -> None:
         """Write the rows (partitioned by split), the feature names and the
         preprocessing state below ``path``."""
-        self.rows.write.mode("overwrite").partitionBy("split").parquet(f"{path}/rows")
+        self.rows.write.mode("errorifexists").partitionBy("split").parquet(f"{path}/rows")
         names = [(i, n) for i, n in enumerate(self.feature_names)]
         spark.createDataFrame(names, "feature_index int, name string").coalesce(1).write.mode(
-            "overwrite").parquet(f"{path}/feature_names")
+            "errorifexists").parquet(f"{path}/feature_names")
         self.model.save(spark, f"{path}/preprocess")
 
 

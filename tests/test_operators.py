@@ -178,3 +178,31 @@ def test_exact_quantiles_match_numpy(spark, accuracy, in_memory):
                 assert got[(c, i)] is None
             else:
                 assert math.isclose(got[(c, i)], float(np.quantile(values, p)), rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_fit_names_a_feature_without_values(spark):
+    from staylens.model.regressor import FitConfig, fit
+
+    rows = spark.createDataFrame([(i, [1.0, None], 2.0) for i in range(5)], "icustay_id bigint, features array<float>, label float")
+    with pytest.raises(ValueError, match="avg_lactate"):
+        fit(rows, FitConfig(hidden_dims=(2,), epochs=1), feature_names=["age", "avg_lactate"])
+
+
+def test_unknown_loss_fails_before_training(spark):
+    from staylens.model.regressor import FitConfig, fit
+
+    rows = spark.createDataFrame([(1, [1.0], 2.0)], "icustay_id bigint, features array<float>, label float")
+    with pytest.raises(ValueError, match="loss"):
+        fit(rows, FitConfig(loss="hinge"))
+
+
+def test_same_seed_same_model(spark):
+    from staylens.model.regressor import FitConfig, fit
+
+    rng = np.random.default_rng(5)
+    data = [(i, [float(v) for v in rng.normal(size=3)], float(rng.normal())) for i in range(150)]
+    rows = spark.createDataFrame(data, "icustay_id bigint, features array<float>, label float")
+    cfg = FitConfig(hidden_dims=(8, 4), epochs=3, batch_size=16, seed=9)
+    a = fit(rows, cfg).model.theta
+    b = fit(rows.repartition(5), cfg).model.theta
+    assert np.array_equal(a, b)
