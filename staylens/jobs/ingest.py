@@ -8,7 +8,7 @@ from staylens.jobs.features import build_stay_features
 from staylens.plans.prepare import require_column
 from staylens.plans import preset
 from staylens.runtime import fresh_work_path
-from staylens.sources.cache import materialize, parquet_sink, parquet_source
+from staylens.sources.cache import materialize, parquet_sink, parquet_source, write_complete
 from staylens.sources.ingest import flag_diagnoses, one_per_row_id, split_known_stays
 from staylens.sources.tables import Tables, sql_source, read_table
 from staylens.jobs.spark_sql import STAY_FEATURES_SQL
@@ -17,8 +17,7 @@ from staylens.jobs.spark_sql import STAY_FEATURES_SQL
 def labevents_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per lab ``row_id``, written as a clean table; returns it."""
     clean = one_per_row_id(read_table(spark, base_dir, "labevents"))
-    out = fresh_work_path(spark, "ingest", "labevents")
-    parquet_sink(clean, out)
+    out = write_complete(spark, clean, fresh_work_path(spark, "ingest", "labevents"))
     return spark.read.parquet(out)
 
 
@@ -27,18 +26,17 @@ def chartevents_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     rows = one_per_row_id(t.chartevents)
     known, unknown = split_known_stays(rows, t.icustays)
-    out = fresh_work_path(spark, "ingest", "chartevents")
-    parquet_sink(known, f"{out}/clean")
-    parquet_sink(unknown, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean")
+    root = fresh_work_path(spark, "ingest", "chartevents")
+    write_complete(spark, unknown, f"{root}/quarantine")
+    clean = write_complete(spark, known, f"{root}/clean")
+    return spark.read.parquet(clean)
 
 
 def diagnoses_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Diagnosis rows flagged for dictionary membership and repeats; written and returned."""
     t = Tables(spark, base_dir)
     flagged = flag_diagnoses(t.diagnoses_icd, t.d_icd_diagnoses)
-    out = fresh_work_path(spark, "ingest", "diagnoses_icd")
-    parquet_sink(flagged, out)
+    out = write_complete(spark, flagged, fresh_work_path(spark, "ingest", "diagnoses_icd"))
     return spark.read.parquet(out)
 
 

@@ -95,43 +95,27 @@ def fill_statistics(
     unless ``approximate`` is set; ``mean`` is the arithmetic mean.  NaN counts
     as missing.  A column without any value has a NULL fill.  Output rows keep
     the order of ``columns``: ``(column_name, fill_value, missing_rows, present_rows)``.
+    One aggregation yields the counts (and means); medians need one more.
     """
     if method not in FILL_METHODS:
         raise ValueError(f"numeric fill must be one of {FILL_METHODS}, got {method!r}")
     spark = df.sparkSession
+    schema = "column_name string, fill_value double, missing_rows bigint, present_rows bigint"
     if not columns:
-        return spark.createDataFrame(
-            [], "column_name string, fill_value double, missing_rows bigint, present_rows bigint"
-        )
-    counts_row = df.agg(
-        *[F.count(nan_to_null(F.col(c).cast("double"))).alias(f"p{i}") for i, c in enumerate(columns)],
-        *([F.avg(nan_to_null(F.col(c).cast("double"))).alias(f"m{i}") for i, c in enumerate(columns)]
-          if method == "mean" else []),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    order = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _order int")
-    n_expr = F.col("_n")
-    stack = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            (F.col(f"m{i}") if method == "mean" else F.lit(None).cast("double")).alias("mean_value"),
-            (n_expr - F.col(f"p{i}")).alias("missing_rows"),
-            F.col(f"p{i}").alias("present_rows"),
-        )
-        for i, c in enumerate(columns)
-    ])
-    stats = counts_row.select(F.explode(stack).alias("s")).select("s.*")
+        return spark.createDataFrame([], schema)
+    values = [nan_to_null(F.col(c).cast("double")) for c in columns]
+    aggs = [F.count(F.lit(1)).alias("_n")] + [F.count(v).alias(f"p{i}") for i, v in enumerate(values)]
     if method == "mean":
-        stats = stats.withColumnRenamed("mean_value", "fill_value")
+        aggs += [F.avg(v).alias(f"m{i}") for i, v in enumerate(values)]
+    row = df.agg(*aggs).first()
+    if method == "mean":
+        fills = {c: row[f"m{i}"] for i, c in enumerate(columns)}
     else:
         q = (approx_quantiles(df, columns, [0.5], relative_error) if approximate
              else exact_quantiles(df, columns, [0.5]))
-        stats = stats.drop("mean_value").join(
-            q.select("column_name", F.col("quantile").alias("fill_value")), "column_name", "left"
-        )
-    return stats.join(order, "column_name").orderBy("_order").select(
-        "column_name", "fill_value", "missing_rows", "present_rows"
-    )
+        fills = {r["column_name"]: r["quantile"] for r in q.collect()}
+    rows = [(c, fills.get(c), row["_n"] - row[f"p{i}"], row[f"p{i}"]) for i, c in enumerate(columns)]
+    return spark.createDataFrame(rows, schema)
 
 
 def indicator_names(levels: Sequence[tuple[str, str]]) -> list[str]:

@@ -46,6 +46,21 @@ def complete_build(spark: SparkSession, cache_path: str) -> str | None:
     return f"{cache_path}/data-{row[0]}"
 
 
+def write_complete(spark: SparkSession, df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new build below ``root`` and mark it complete; returns its folder.
+
+    A run stopped midway leaves a build without a marker, which readers of
+    :func:`complete_build` never see, so rerunning never duplicates rows.
+    """
+    run = f"{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
+    data = f"{root}/data-{run}"
+    df.write.mode("errorifexists").parquet(data)
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("errorifexists").parquet(
+        f"{root}/complete/{run}"
+    )
+    return data
+
+
 def materialize(
     spark: SparkSession, build: Callable[[], DataFrame], cache_path: str | None
 ) -> DataFrame:
@@ -63,13 +78,8 @@ def materialize(
     if found is not None:
         return spark.read.parquet(found)
     df = build()
-    run = f"{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
-    data = f"{cache_path}/data-{run}"
     try:
-        df.write.mode("errorifexists").parquet(data)
-        spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("errorifexists").parquet(
-            f"{cache_path}/complete/{run}"
-        )
+        data = write_complete(spark, df, cache_path)
     except Exception as exc:  # the rows are still returned when the cache cannot be written
         warnings.warn(f"could not write the cache at {cache_path}: {exc}", RuntimeWarning, stacklevel=2)
         return df

@@ -206,3 +206,20 @@ def test_same_seed_same_model(spark):
     a = fit(rows, cfg).model.theta
     b = fit(rows.repartition(5), cfg).model.theta
     assert np.array_equal(a, b)
+
+
+def test_sharded_fit_is_reproducible_and_learns(spark):
+    from staylens.model.regressor import FitConfig, fit
+
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(900, 4))
+    y = 3 * x[:, 0] - 2 * x[:, 1] + 10
+    data = [(i, [float(v) for v in x[i]], float(y[i])) for i in range(900)]
+    rows = spark.createDataFrame(data, "icustay_id bigint, features array<float>, label float")
+    cfg = FitConfig(hidden_dims=(16,), dropout=0.0, epochs=15, lr=0.01, batch_size=32, seed=4, shards=3)
+    a = fit(rows, cfg)
+    b = fit(rows.repartition(4), cfg)
+    assert np.array_equal(a.model.theta, b.model.theta)
+    scored = a.model.predict(rows, ["icustay_id", "label"])
+    mse = scored.agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
+    assert mse < float(np.var(y)) / 4
