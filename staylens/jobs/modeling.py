@@ -59,11 +59,17 @@ def regressor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, base_dir: str, config: FitConfig, with_best: bool, save_as: str | None = None):
+    """Fit with per-epoch validation; save the kept model and its history table."""
     ts = training_set(spark, base_dir)
     result = fit(ts.train(), config, ts.val(), feature_names=ts.feature_names)
+    history = history_frame(spark, result.history, with_best=with_best)
     if save_as:
-        result.model.save(spark, fresh_work_path(spark, "models", save_as))
-    return history_frame(spark, result.history, with_best=with_best)
+        path = fresh_work_path(spark, "models", save_as)
+        result.model.save(spark, f"{path}/network")
+        ts.model.save(spark, f"{path}/preprocess")
+        history.coalesce(1).write.mode("errorifexists").parquet(f"{path}/history")
+        return spark.read.parquet(f"{path}/history").orderBy("epoch")
+    return history
 
 
 def regressor_fit_validated(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,6 +48,14 @@ class LatestTable:
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
+    def current_for(self, keys: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """Latest rows whose ``on`` columns (default: all key columns) appear in
+        ``keys``; the log is filtered before versions are merged."""
+        log = self.spark.read.parquet(self.path).join(keys, list(on or self.keys), "left_semi")
+        values = [c for c in log.columns if c not in self.keys and c != VERSION]
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
     def compact(self, snapshot_path: str) -> "LatestTable":
         """Write the current rows (version 0) to a new folder and use it from now on."""
         self.current().withColumn(VERSION, F.lit(0).cast("long")).write.mode("errorifexists").parquet(snapshot_path)

@@ -168,7 +168,10 @@ def stay_features_upsert_stream(
 
     def rows_for(stays: DataFrame) -> DataFrame:
         if sum_table.exists():
-            current = sum_table.current()
+            wanted = stays.select(F.lit("v").alias("kind"), F.col("icustay_id").alias("key")).unionByName(
+                stays.select(F.lit("l").alias("kind"), F.col("hadm_id").alias("key"))
+            ).distinct()
+            current = sum_table.current_for(wanted, on=["kind", "key"])
             lab_means = _pivot_means(current, "l", "hadm_id", preset.LAB_ITEMS)
             vit_means = _pivot_means(current, "v", "icustay_id", preset.VITAL_ITEMS)
             stays = stays.join(lab_means, "hadm_id", "left").join(vit_means, "icustay_id", "left")
