@@ -43,19 +43,28 @@ def seconds_interval(seconds: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds).cast("decimal(18,6)"))
 
 
-def hot_keys(events: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Keys owning more rows than an average shuffle partition.
-
-    At most ``partitions`` keys can qualify, so the result is small by
-    construction.  Only the key column is read (column pruning), and the
-    per-key counts are combined map-side before their shuffle.
+def hot_keys(events: DataFrame, key: str, partitions: int, *, sample_fraction: float = 0.01,
+             min_sample_rows: int = 10_000, seed: int = 17) -> DataFrame:
+    """Keys owning more than about half an average shuffle partition's rows.
+
+    Key frequencies are estimated from a seeded sample of the key column
+    (``sample_fraction`` of the rows); when the sample is too small to judge,
+    all rows are counted instead.  The sample only decides which keys are
+    salted, never which rows are joined, so an estimate that misses a key
+    costs balance, not correctness.  At most ``2 * partitions`` keys qualify,
+    so the result is small by construction.
     """
-    counts = events.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.persist()
+    keys = events.select(key).where(F.col(key).isNotNull())
+    sample = keys.sample(False, sample_fraction, seed) if sample_fraction < 1.0 else keys
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(1, total // max(1, partitions))
+    if total < min_sample_rows and sample_fraction < 1.0:
+        counts.unpersist()
+        counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(1.0, total / max(1, partitions) / 2.0)
     hot = counts.where(F.col("_n") > F.lit(threshold)).select(key)
-    rows = hot.collect()
+    rows = hot.limit(2 * max(1, partitions)).collect()
     counts.unpersist()
     return events.sparkSession.createDataFrame(rows, hot.schema)
 

@@ -223,3 +223,11 @@ def test_sharded_fit_is_reproducible_and_learns(spark):
     scored = a.model.predict(rows, ["icustay_id", "label"])
     mse = scored.agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
     assert mse < float(np.var(y)) / 4
+
+
+def test_hot_keys_finds_the_long_stay(spark, data_root):
+    from staylens.operators.joins import hot_keys
+
+    chart = read_table(spark, os.path.join(data_root, "sf0.1"), "chartevents")
+    hot = {r[0] for r in hot_keys(chart, "icustay_id", 16, sample_fraction=0.05).collect()}
+    assert 199999991 in hot and len(hot) <= 32
