@@ -88,3 +88,43 @@ def feature_summary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
         for i, c in enumerate(cols)
     ])
     return row.select(F.explode(stack).alias("s")).select("s.*")
+
+
+def los_by_careunit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per first care unit: closed stays, mean / min / max length and the shares
+    of stays the label filter would drop as non-positive or above the cap."""
+    from staylens.plans.features import stay_durations
+    from staylens.sources.tables import read_table
+
+    icu = read_table(spark, base_dir, "icustays")
+    stays = stay_durations(icu).join(icu.select("icustay_id", "first_careunit"), "icustay_id")
+    y = F.col(preset.LABEL)
+    return stays.groupBy("first_careunit").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.avg(y).alias("mean_los_hours"),
+        F.min(y).alias("min_los_hours"),
+        F.max(y).alias("max_los_hours"),
+        F.avg(F.when(y <= 0, 1.0).otherwise(0.0)).alias("share_not_positive"),
+        F.avg(F.when(y > preset.LABEL_CAP_HOURS, 1.0).otherwise(0.0)).alias("share_above_cap"),
+    )
+
+
+def feature_coverage_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stay source system and first-day mean: closed stays and the share with a value.
+
+    The two bedside systems chart vitals under different item ids, so a
+    feature that is often missing for one system points at an item set gap.
+    """
+    from staylens.jobs.features import build_stay_features
+    from staylens.sources.tables import read_table
+
+    feats = build_stay_features(spark, base_dir).join(
+        read_table(spark, base_dir, "icustays").select("icustay_id", "dbsource"), "icustay_id"
+    )
+    names = [*preset.LAB_ITEMS, *preset.VITAL_ITEMS]
+    stack = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).isNotNull().alias("present")) for n in names])
+    long = feats.select("dbsource", F.explode(stack).alias("s")).select("dbsource", "s.feature", "s.present")
+    return long.groupBy("dbsource", "feature").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.avg(F.when(F.col("present"), 1.0).otherwise(0.0)).alias("share_present"),
+    )
