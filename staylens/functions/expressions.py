@@ -34,15 +34,19 @@ def hours_half_up(seconds: Column) -> Column:
 
 
 def hours_between(start: Column, end: Column) -> Column:
-    """Elapsed hours between two ``TIMESTAMP_NTZ`` values, fractions kept."""
+    """Elapsed hours from ``start`` to ``end`` (``TIMESTAMP_NTZ``), fractions kept.
+
+    The day-time interval is split into its fields in exact decimal
+    arithmetic, so microseconds survive and no time zone is involved.
+    """
     iv = end - start
     seconds = (
-        F.extract(F.lit("DAY"), iv).cast("double") * 86400.0
-        + F.extract(F.lit("HOUR"), iv).cast("double") * 3600.0
-        + F.extract(F.lit("MINUTE"), iv).cast("double") * 60.0
-        + F.extract(F.lit("SECOND"), iv).cast("double")
+        F.extract(F.lit("DAY"), iv).cast("decimal(20,6)") * 86400
+        + F.extract(F.lit("HOUR"), iv).cast("decimal(20,6)") * 3600
+        + F.extract(F.lit("MINUTE"), iv).cast("decimal(20,6)") * 60
+        + F.extract(F.lit("SECOND"), iv).cast("decimal(20,6)")
     )
-    return seconds / F.lit(3600.0)
+    return seconds.cast("double") / F.lit(3600.0)
 
 
 def year_difference(later: Column, earlier: Column) -> Column:

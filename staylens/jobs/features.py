@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.expressions import code_digits, in_closed_range
-from staylens.operators.aggregates import pooled_item_means
+from staylens.functions.expressions import code_digits, hours_between, in_closed_range
 from staylens.plans import features as feat
 from staylens.plans import preset
 from staylens.sources.tables import Tables
@@ -74,7 +73,7 @@ def first_day_lab_events(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = feat.window_events(ev, t.admissions, "hadm_id", "admittime", 0, preset.FIRST_DAY_HOURS, valued_only=False)
     return rows.select(
         "row_id", "hadm_id", "itemid", "charttime", "valuenum", "admittime",
-        hours_offset(F.col("admittime"), F.col("charttime")).alias("hours_from_admit"),
+        hours_between(F.col("admittime"), F.col("charttime")).alias("hours_from_admit"),
     )
 
 
@@ -85,22 +84,10 @@ def first_day_chart_events(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = feat.window_events(ev, t.icustays, "icustay_id", "intime", 0, preset.FIRST_DAY_HOURS, valued_only=False)
     return rows.select(
         "row_id", "icustay_id", "itemid", "charttime", "valuenum", "intime",
-        hours_offset(F.col("intime"), F.col("charttime")).alias("hours_from_intime"),
+        hours_between(F.col("intime"), F.col("charttime")).alias("hours_from_intime"),
     )
 
 
-def hours_offset(start, end):
-    """Elapsed hours from ``start`` to ``end`` with fractions (microsecond exact)."""
-    iv = end - start
-    seconds = (
-        F.extract(F.lit("DAY"), iv).cast("decimal(20,6)") * 86400
-        + F.extract(F.lit("HOUR"), iv).cast("decimal(20,6)") * 3600
-        + F.extract(F.lit("MINUTE"), iv).cast("decimal(20,6)") * 60
-        + F.extract(F.lit("SECOND"), iv).cast("decimal(20,6)")
-    )
-    return seconds.cast("double") / F.lit(3600.0)
-
-
 def first_day_item_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stay and charted item: first-day count, mean, min, max, first time."""
     t = Tables(spark, base_dir)

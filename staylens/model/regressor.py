@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.functions.losses import canonical_loss, loss_summary, smooth_l1, absolute_error, squared_error
+from staylens.functions.losses import absolute_error, canonical_loss, smooth_l1, squared_error
 from staylens.model.network import (
     Architecture,
     adamw_update,

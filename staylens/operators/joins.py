@@ -16,8 +16,6 @@ anchor time.  Two physical strategies, chosen from measured sizes:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -13,7 +13,7 @@ from staylens.model.network import Architecture, initial_parameters, numerical_g
 from staylens.model.regressor import EarlyStopping
 from staylens.operators.joins import interval_join
 from staylens.operators.ranking import exact_positions, hash_order
-from staylens.plans.prepare import Preprocessor, fill_statistics, indicator_names, label_filter, learn_vocabulary
+from staylens.plans.prepare import Preprocessor, fill_statistics, indicator_names, label_filter
 from staylens.plans.split import (
     bin_column, epoch_batches, quantile_edges, stratified_split, stratum_quotas, validation_total,
 )
