@@ -77,3 +77,48 @@ def test_upsert_stream_ends_equal_to_batch_features(spark, staged):
     expected = features.stay_features(spark, src)
     assert current.count() == current.select("icustay_id").distinct().count()
     assert rows(current.select(*expected.columns)) == rows(expected)
+
+
+def hourly_vitals_brute_force(src_dir: str) -> list[tuple]:
+    """Hourly vital statistics computed directly with pandas from the source table."""
+    from staylens.plans import preset
+
+    ev = pq.read_table(os.path.join(src_dir, "chartevents.parquet")).to_pandas()
+    ev = ev[ev["icustay_id"].notna() & ev["valuenum"].notna()].drop_duplicates("row_id")
+    group_of = {item: name for name, ids in preset.VITAL_GROUPS.items() for item in ids}
+    ev = ev.assign(vital=ev["itemid"].map(group_of)).dropna(subset=["vital"])
+    ev = ev.assign(icustay_id=ev["icustay_id"].astype("int64"), window_start=ev["charttime"].dt.floor("h"))
+    out = ev.groupby(["icustay_id", "vital", "window_start"])["valuenum"].agg(["count", "mean", "min", "max"])
+    return sorted(
+        ((int(k[0]), k[1], k[2].to_pydatetime(), int(r["count"]), round(float(r["mean"]), 9),
+          round(float(r["min"]), 9), round(float(r["max"]), 9)) for k, r in out.iterrows()),
+        key=repr,
+    )
+
+
+def test_hourly_vitals_stream_resumes_and_ignores_redelivered_rows(spark, staged):
+    src, data, work, pending = staged
+    land(pending, {0, 1})
+    target, ckpt = os.path.join(work, "hourly"), os.path.join(work, "hourly-ckpt")
+    st.hourly_vitals_stream(spark, data, target, ckpt, max_files_per_trigger=1)
+    land(pending, {2, 3})
+    # A file delivered a second time under a new name: same row ids, counted once.
+    path, part = next((p, t) for p, t in pending if "chartevents" in p and p.endswith("part-001.parquet"))
+    pq.write_table(part, path.replace("part-001", "part-101"))
+    table = st.hourly_vitals_stream(spark, data, target, ckpt, max_files_per_trigger=1)
+    got = table.current().select(
+        "icustay_id", "vital", "window_start", "readings", "avg_value", "min_value", "max_value"
+    )
+    assert rows(got) == hourly_vitals_brute_force(src)
+
+
+def test_compacted_table_keeps_the_current_rows(spark, staged):
+    src, data, work, pending = staged
+    land(pending, {0, 1, 2, 3})
+    target, ckpt = os.path.join(work, "labs"), os.path.join(work, "labs-ckpt")
+    table = st.first_day_summary_stream(spark, data, target, ckpt, kind="labs", max_files_per_trigger=1)
+    before = rows(table.current())
+    compacted = table.compact(os.path.join(work, "labs-compacted"))
+    assert rows(compacted.current()) == before
+    log = spark.read.parquet(compacted.path)
+    assert log.count() == log.select("hadm_id").distinct().count()
