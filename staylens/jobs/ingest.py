@@ -9,7 +9,7 @@ from staylens.plans.prepare import require_column
 from staylens.plans import preset
 from staylens.runtime import fresh_work_path
 from staylens.sources.cache import materialize, parquet_sink, parquet_source, write_complete
-from staylens.sources.ingest import flag_diagnoses, one_per_row_id, split_known_stays
+from staylens.sources.ingest import flag_diagnoses, one_per_row_id, read_routed, route_by_stay
 from staylens.sources.tables import Tables, sql_source, read_table
 from staylens.jobs.spark_sql import STAY_FEATURES_SQL
 
@@ -22,14 +22,16 @@ def labevents_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def chartevents_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per charted ``row_id`` with a known stay; others quarantined."""
+    """One row per charted ``row_id`` with a known stay; others quarantined.
+
+    Both tables are written in one pass below one build folder, as
+    ``table=clean`` and ``table=quarantine``; returns the clean table.
+    """
     t = Tables(spark, base_dir)
     rows = one_per_row_id(t.chartevents)
-    known, unknown = split_known_stays(rows, t.icustays)
     root = fresh_work_path(spark, "ingest", "chartevents")
-    write_complete(spark, unknown, f"{root}/quarantine")
-    clean = write_complete(spark, known, f"{root}/clean")
-    return spark.read.parquet(clean)
+    data = write_complete(spark, route_by_stay(rows, t.icustays), root, partition_by="table")
+    return read_routed(spark, data, "clean")
 
 
 def diagnoses_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

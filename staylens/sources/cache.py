@@ -46,15 +46,20 @@ def complete_build(spark: SparkSession, cache_path: str) -> str | None:
     return f"{cache_path}/data-{row[0]}"
 
 
-def write_complete(spark: SparkSession, df: DataFrame, root: str) -> str:
+def write_complete(spark: SparkSession, df: DataFrame, root: str, partition_by: str | None = None) -> str:
     """Write ``df`` as a new build below ``root`` and mark it complete; returns its folder.
 
-    A run stopped midway leaves a build without a marker, which readers of
-    :func:`complete_build` never see, so rerunning never duplicates rows.
+    With ``partition_by`` the rows are written in one pass into one folder
+    per value of that column.  A run stopped midway leaves a build without a
+    marker, which readers of :func:`complete_build` never see, so rerunning
+    never duplicates rows.
     """
     run = f"{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:12]}"
     data = f"{root}/data-{run}"
-    df.write.mode("errorifexists").parquet(data)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(data)
     spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("errorifexists").parquet(
         f"{root}/complete/{run}"
     )

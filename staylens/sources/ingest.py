@@ -3,16 +3,18 @@
 Raw deliveries may repeat a row (same ``row_id``, identical content).  Ingest
 reads with the declared schema (a type mismatch fails the read), keeps one
 copy per ``row_id`` and, for charted rows, sets rows without a known ICU stay
-aside in a quarantine table.  Each run writes new output folders, so a rerun
+aside in a quarantine table written in the same pass as the clean one.  Each run writes new output folders, so a rerun
 after a stop never appends duplicates to an earlier run's output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, sized_broadcast
+from staylens.sources.schemas import SCHEMAS
 
 
 def one_per_row_id(df: DataFrame) -> DataFrame:
@@ -20,14 +22,32 @@ def one_per_row_id(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["row_id"])
 
 
-def split_known_stays(chart: DataFrame, icustays: DataFrame, *, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
-    """(rows whose icustay_id names a stay, rows with NULL or unknown icustay_id)."""
+def route_by_stay(chart: DataFrame, icustays: DataFrame, *, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Add ``table``: ``'clean'`` for rows whose icustay_id names a stay,
+    ``'quarantine'`` for rows with a NULL or unknown icustay_id.
+
+    One left join against the distinct stay ids tags every row, so both
+    outputs come from a single pass (and a single deduplication shuffle)
+    over the charted rows; no row is dropped or repeated.
+    """
     stays = icustays.select("icustay_id").where(F.col("icustay_id").isNotNull()).distinct()
+    stays = stays.withColumn("_known", F.lit(True))
     small = sized_broadcast(stays, broadcast_max_rows)
     stays = small if small is not None else stays
-    known = chart.join(stays, "icustay_id", "left_semi")
-    unknown = chart.join(stays, "icustay_id", "left_anti")
-    return known.select(*chart.columns), unknown.select(*chart.columns)
+    tagged = chart.join(stays, "icustay_id", "left")
+    table = F.when(F.col("_known"), F.lit("clean")).otherwise(F.lit("quarantine"))
+    return tagged.select(*chart.columns, table.alias("table"))
+
+
+def read_routed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One table (``'clean'`` or ``'quarantine'``) of a routed chart ingest.
+
+    Each table is its own folder ``table=<name>`` below ``folder``; reading
+    through the parent with the declared schema also covers a table that
+    received no rows.
+    """
+    schema = T.StructType([*SCHEMAS["chartevents"].fields, T.StructField("table", T.StringType())])
+    return spark.read.schema(schema).parquet(folder).where(F.col("table") == table).drop("table")
 
 
 def flag_diagnoses(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:

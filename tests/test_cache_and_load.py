@@ -51,3 +51,31 @@ def test_custom_sql_equals_builtin(spark, data_root):
     a = sorted(map(tuple, custom_sql_features(spark, base).collect()), key=repr)
     b = sorted(map(tuple, stay_features(spark, base).collect()), key=repr)
     assert a == b
+
+
+def test_chart_ingest_routes_each_row_once(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from staylens.jobs.ingest import chartevents_ingest
+    from staylens.runtime import fresh_work_path
+    from staylens.sources.cache import write_complete
+    from staylens.sources.ingest import one_per_row_id, read_routed, route_by_stay
+    from staylens.sources.tables import Tables
+
+    base = os.path.join(data_root, "odd")
+    chart = pq.read_table(os.path.join(base, "chartevents.parquet")).to_pandas().drop_duplicates("row_id")
+    stays = set(pq.read_table(os.path.join(base, "icustays.parquet")).column("icustay_id").drop_null().to_pylist())
+    known = chart["icustay_id"].isin(stays)
+    expected_clean = sorted(chart.loc[known, "row_id"])
+    expected_quarantine = sorted(chart.loc[~known, "row_id"])
+    assert expected_quarantine, "the odd tables hold rows without a known stay"
+
+    clean = chartevents_ingest(spark, base)
+    assert sorted(r[0] for r in clean.select("row_id").collect()) == expected_clean
+    t = Tables(spark, base)
+    data = write_complete(spark, route_by_stay(one_per_row_id(t.chartevents), t.icustays),
+                          fresh_work_path(spark, "ingest-test"), partition_by="table")
+    quarantine = read_routed(spark, data, "quarantine")
+    assert quarantine.columns == t.chartevents.columns
+    assert sorted(r[0] for r in quarantine.select("row_id").collect()) == expected_quarantine
+    assert read_routed(spark, data, "clean").count() == len(expected_clean)
