@@ -80,7 +80,7 @@ IN_MEMORY_MAX_VALUES = 200_000
 
 def exact_quantiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float], *, sketch_accuracy: int = 10_000,
-    in_memory_max_values: int = IN_MEMORY_MAX_VALUES,
+    in_memory_max_values: int = IN_MEMORY_MAX_VALUES, value_counts: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of several columns.
 
@@ -102,9 +102,10 @@ def exact_quantiles(
     rank guarantee rules out, is detected and that column falls back to
     ranking all of its distinct values.
 
-    A first pass counts each column's values; when every column has at most
-    ``in_memory_max_values`` of them, a single aggregation with Spark's exact
-    ``percentile`` (same interpolation) is used instead.
+    A first pass counts each column's values (skipped when the caller passes
+    ``value_counts``, the non-missing values per column); when every column
+    has at most ``in_memory_max_values`` of them, a single aggregation with
+    Spark's exact ``percentile`` (same interpolation) is used instead.
 
     Returns ``(column_name, prob_index, prob, quantile)``; a column without
     values yields NULL quantiles.
@@ -112,8 +113,12 @@ def exact_quantiles(
     spark = df.sparkSession
     probs = [float(p) for p in probs]
     values = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns]
-    sizes = df.agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(values)]).first()
-    if max([sizes[f"n{i}"] for i in range(len(columns))], default=0) <= in_memory_max_values:
+    if value_counts is None or any(c not in value_counts for c in columns):
+        sizes = df.agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(values)]).first()
+        counts = [sizes[f"n{i}"] for i in range(len(columns))]
+    else:
+        counts = [int(value_counts[c]) for c in columns]
+    if max(counts, default=0) <= in_memory_max_values:
         row = df.agg(*[F.percentile(v, probs).alias(f"q{i}") for i, v in enumerate(values)]).first()
         rows = [
             (c, j, p, (row[f"q{i}"][j] if row[f"q{i}"] is not None else None))

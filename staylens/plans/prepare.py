@@ -111,8 +111,9 @@ def fill_statistics(
     if method == "mean":
         fills = {c: row[f"m{i}"] for i, c in enumerate(columns)}
     else:
+        present = {c: row[f"p{i}"] for i, c in enumerate(columns)}
         q = (approx_quantiles(df, columns, [0.5], relative_error) if approximate
-             else exact_quantiles(df, columns, [0.5]))
+             else exact_quantiles(df, columns, [0.5], value_counts=present))
         fills = {r["column_name"]: r["quantile"] for r in q.collect()}
     rows = [(c, fills.get(c), row["_n"] - row[f"p{i}"], row[f"p{i}"]) for i, c in enumerate(columns)]
     return spark.createDataFrame(rows, schema)
