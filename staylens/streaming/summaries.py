@@ -25,14 +25,19 @@ from staylens.streaming.latest import LatestTable
 HOUR = 3600
 
 
-def _anchor(static: DataFrame) -> DataFrame:
-    small = sized_broadcast(static, DEFAULT_BROADCAST_MAX_ROWS)
+def _anchor(static: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast the static side when a bounded count proves it small; otherwise
+    each micro-batch joins it by a shuffle on the key."""
+    small = sized_broadcast(static, broadcast_max_rows)
     return small if small is not None else static
 
 
-def windowed_stream_rows(events: DataFrame, anchors: DataFrame, key: str, anchor_time: str, hours: float) -> DataFrame:
+def windowed_stream_rows(
+    events: DataFrame, anchors: DataFrame, key: str, anchor_time: str, hours: float,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Valued stream rows within ``[anchor, anchor + hours]`` of their static anchor."""
-    a = _anchor(anchors.select(key, anchor_time).where(F.col(key).isNotNull()))
+    a = _anchor(anchors.select(key, anchor_time).where(F.col(key).isNotNull()), broadcast_max_rows)
     ev = events.where(F.col("valuenum").isNotNull() & F.col(key).isNotNull())
     joined = ev.join(a, key, "inner")
     return joined.where(
@@ -66,6 +71,7 @@ def run_to_end(query_df: DataFrame, checkpoint: str, on_batch, *, available_now:
 def first_day_summary_stream(
     spark: SparkSession, base_dir: str, target: str, checkpoint: str, *, kind: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> LatestTable:
     """Keep the first-day vitals (``kind='vitals'``) or labs (``kind='labs'``)
     summary current in a :class:`LatestTable` at ``target``."""
@@ -80,7 +86,7 @@ def first_day_summary_stream(
     else:
         raise ValueError(f"unknown summary kind {kind!r}")
     rows = windowed_stream_rows(events.select(key, "itemid", "charttime", "valuenum"), anchors, key, anchor_time,
-                                preset.FIRST_DAY_HOURS)
+                                preset.FIRST_DAY_HOURS, broadcast_max_rows)
     aggs = [F.avg(F.when(F.col("itemid").isin(list(ids)), F.col("valuenum"))).alias(n) for n, ids in items.items()]
     summary = rows.groupBy(key).agg(*aggs, F.count(F.lit(1)).alias(count_name))
     table = LatestTable(spark, target, [key])

@@ -122,3 +122,16 @@ def test_compacted_table_keeps_the_current_rows(spark, staged):
     assert rows(compacted.current()) == before
     log = spark.read.parquet(compacted.path)
     assert log.count() == log.select("hadm_id").distinct().count()
+
+
+def test_large_anchor_path_gives_the_same_summary(spark, staged):
+    src, data, work, pending = staged
+    land(pending, {0, 1})
+    target, ckpt = os.path.join(work, "labs-shuffled"), os.path.join(work, "labs-shuffled-ckpt")
+    # broadcast_max_rows=0 forces the shuffle join with the static table.
+    st.first_day_summary_stream(spark, data, target, ckpt, kind="labs", max_files_per_trigger=1, broadcast_max_rows=0)
+    land(pending, {2, 3})
+    table = st.first_day_summary_stream(spark, data, target, ckpt, kind="labs", max_files_per_trigger=1,
+                                        broadcast_max_rows=0)
+    expected = features.first_day_lab_summary(spark, src)
+    assert rows(table.current().select(*expected.columns)) == rows(expected)
