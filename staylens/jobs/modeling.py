@@ -48,6 +48,32 @@ def prediction_losses(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.groupBy("split").agg(*loss_summary(F.col("prediction"), F.col("label")))
 
 
+def prediction_error_by_los_bin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation error of the ten-epoch model per label decile bin.
+
+    One overall RMSE hides how the error depends on the stay length (short
+    stays tend to be overpredicted, long ones underpredicted).  Per bin of
+    the stratified split, over validation stays with a prediction: stays,
+    label range and mean, mean prediction, mean signed error (prediction
+    minus label), MAE and RMSE.
+    """
+    ts = training_set(spark, base_dir)
+    result = fit(ts.train(), FitConfig(epochs=10, seed=SEED), feature_names=ts.feature_names)
+    scored = result.model.predict(ts.val(), ["icustay_id", "bin", "label"]).where(F.col("prediction").isNotNull())
+    label = F.col("label").cast("double")
+    err = F.col("prediction") - label
+    return scored.groupBy("bin").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.min(label).alias("min_los_hours"),
+        F.max(label).alias("max_los_hours"),
+        F.avg(label).alias("mean_los_hours"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg(err).alias("mean_error"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+    )
+
+
 def regressor_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit for ten epochs on training rows, save the model, score every row."""
     ts = training_set(spark, base_dir)
