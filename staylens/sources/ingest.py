@@ -3,8 +3,9 @@
 Raw deliveries may repeat a row (same ``row_id``, identical content).  Ingest
 reads with the declared schema (a type mismatch fails the read), keeps one
 copy per ``row_id`` and, for charted rows, sets rows without a known ICU stay
-aside in a quarantine table written in the same pass as the clean one.  Each run writes new output folders, so a rerun
-after a stop never appends duplicates to an earlier run's output.
+aside in a quarantine table written in the same pass as the clean one.  Each
+run writes new output folders, so a rerun after a stop never appends
+duplicates to an earlier run's output.
 """
 
 from __future__ import annotations
