@@ -16,12 +16,54 @@ anchor time.  Two physical strategies, chosen from measured sizes:
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Anchor tables at or below this many rows are broadcast to every task.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
+# Row counts proven by the innermost ``size_checked`` block: (frame, count, cap).
+_PROVEN: ContextVar[list[tuple[DataFrame, int, int]]] = ContextVar("proven_sizes", default=[])
+
+
+def _counts_up_to(frames: Sequence[DataFrame], cap: int) -> list[int]:
+    """Rows of each frame, counting at most ``cap + 1`` of them, in one query."""
+    tagged = [df.limit(cap + 1).select(F.lit(i).alias("_frame")) for i, df in enumerate(frames)]
+    union = reduce(DataFrame.unionAll, tagged)
+    got = {r["_frame"]: r["_n"] for r in union.groupBy("_frame").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    return [int(got.get(i, 0)) for i in range(len(frames))]
+
+
+@contextmanager
+def size_checked(frames: Sequence[DataFrame], max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> Iterator[None]:
+    """Prove the sizes of several frames with one Spark query.
+
+    Inside the block, :func:`sized_broadcast` reuses those counts for frames
+    with the same plan instead of counting again; any other frame is counted
+    as usual, so the block changes how many jobs run, never which side is
+    broadcast.
+    """
+    frames = list(frames)
+    counts = _counts_up_to(frames, max_rows) if frames else []
+    token = _PROVEN.set([*_PROVEN.get(), *[(df, n, max_rows) for df, n in zip(frames, counts)]])
+    try:
+        yield
+    finally:
+        _PROVEN.reset(token)
+
+
+def _proven_count(df: DataFrame, max_rows: int) -> int | None:
+    for frame, n, cap in _PROVEN.get():
+        if df.sameSemantics(frame):
+            if n <= cap or max_rows <= cap:
+                return n  # exact, or already known to exceed max_rows
+    return None
+
 
 def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
     """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else None.
@@ -31,7 +73,10 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame | None:
     """
     if max_rows <= 0:
         return None
-    if df.limit(max_rows + 1).count() <= max_rows:
+    n = _proven_count(df, max_rows)
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
         return F.broadcast(df)
     return None
 

@@ -22,7 +22,7 @@ from staylens.functions.expressions import (
     year_difference,
 )
 from staylens.operators.aggregates import pooled_item_means
-from staylens.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, interval_join, sized_broadcast
+from staylens.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, interval_join, size_checked, sized_broadcast
 from staylens.plans import preset
 
 HOUR = 3600
@@ -63,6 +63,13 @@ def demographics(patients: DataFrame, admissions: DataFrame, *, broadcast_max_ro
     )
 
 
+def dictionary_copies(dictionary: DataFrame) -> DataFrame:
+    """``(icd9_code, _copies)``: how many dictionary rows list each code."""
+    return dictionary.where(F.col("icd9_code").isNotNull()).groupBy("icd9_code").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+
+
 def dictionary_matches(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Diagnosis rows whose code is in the dictionary, as exact text.
 
@@ -71,9 +78,7 @@ def dictionary_matches(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame
     ``(code, copies)`` so the join is many-to-one; the copies are restored
     with ``explode`` only where a code really is repeated.
     """
-    copies = dictionary.where(F.col("icd9_code").isNotNull()).groupBy("icd9_code").agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
+    copies = dictionary_copies(dictionary)
     small = sized_broadcast(copies, DEFAULT_BROADCAST_MAX_ROWS)
     copies = small if small is not None else copies
     joined = diagnoses.join(copies, "icd9_code", "inner")
@@ -92,9 +97,7 @@ def diagnosis_summary(
     columns are counts, not flags.  Codes are compared as the integer of
     their digits, so four-digit codes never fall in a five-digit range.
     """
-    copies = dictionary.where(F.col("icd9_code").isNotNull()).groupBy("icd9_code").agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
+    copies = dictionary_copies(dictionary)
     small = sized_broadcast(copies, DEFAULT_BROADCAST_MAX_ROWS)
     copies = small if small is not None else copies
     pairs = diagnoses.select("hadm_id", "icd9_code").join(copies, "icd9_code", "inner")
@@ -192,11 +195,19 @@ def stay_features(
     ``*_count_24h`` columns are not output.  ``keep_times`` also keeps
     ``intime`` and ``outtime`` (for time-based fitting).
     """
-    stays = stay_durations(icustays)
-    demo = demographics(patients, admissions, broadcast_max_rows=broadcast_max_rows)
-    dx = diagnosis_summary(diagnoses_icd, d_icd_diagnoses)
-    labs = lab_summary(labevents, admissions, broadcast_max_rows=broadcast_max_rows).drop("lab_count_24h")
-    vitals = vitals_summary(chartevents, icustays, broadcast_max_rows=broadcast_max_rows).drop("vitals_count_24h")
+    # The four sides that may be broadcast are proven small in one query.
+    candidates = [
+        patients.select("subject_id", "gender", "dob"),
+        admissions.select("hadm_id", "admittime").where(F.col("hadm_id").isNotNull()),
+        icustays.select("icustay_id", "intime").where(F.col("icustay_id").isNotNull()),
+        dictionary_copies(d_icd_diagnoses),
+    ]
+    with size_checked(candidates, max(broadcast_max_rows, DEFAULT_BROADCAST_MAX_ROWS)):
+        stays = stay_durations(icustays)
+        demo = demographics(patients, admissions, broadcast_max_rows=broadcast_max_rows)
+        dx = diagnosis_summary(diagnoses_icd, d_icd_diagnoses)
+        labs = lab_summary(labevents, admissions, broadcast_max_rows=broadcast_max_rows).drop("lab_count_24h")
+        vitals = vitals_summary(chartevents, icustays, broadcast_max_rows=broadcast_max_rows).drop("vitals_count_24h")
 
     out = (
         stays.join(demo, ["hadm_id", "subject_id"], "left")

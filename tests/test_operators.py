@@ -231,3 +231,16 @@ def test_hot_keys_finds_the_long_stay(spark, data_root):
     chart = read_table(spark, os.path.join(data_root, "sf0.1"), "chartevents")
     hot = {r[0] for r in hot_keys(chart, "icustay_id", 16, sample_fraction=0.05).collect()}
     assert 199999991 in hot and len(hot) <= 32
+
+
+def test_size_checked_decides_like_a_fresh_count(spark):
+    from staylens.operators.joins import size_checked, sized_broadcast
+
+    small = spark.range(5)
+    large = spark.range(50)
+    outside = [sized_broadcast(df, m) is not None for df, m in [(small, 10), (large, 10), (large, 100)]]
+    with size_checked([small, large], 10):
+        inside = [sized_broadcast(df, m) is not None for df, m in [(small, 10), (large, 10), (large, 100)]]
+        # A frame not proven in the block is counted as usual.
+        assert sized_broadcast(spark.range(7), 10) is not None
+    assert inside == outside == [True, False, True]
