@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, leaks, licenses, pii, quality, sharding, simhash, urls
+from . import bpe, leaks, licenses, passages, pii, quality, sharding, simhash, suffixes, urls
 from .common import read, whole_text
 
 SHARDS = 16
@@ -75,3 +75,17 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     judged = quality.judge(read(spark, base_dir, "documents").select("doc_id", "text", "lang", "source"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept")
+
+
+def repeated_word_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 35-word passages that repeat."""
+    cut = passages.drop_repeated_passages(read(spark, base_dir, "documents"), width=35)
+    return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed",
+                      F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that repeat."""
+    cut = suffixes.drop_repeated_strings(read(spark, base_dir, "documents"), width=200)
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
