@@ -42,10 +42,8 @@ from staylens.model.network import (
 from staylens.operators.ranking import hash_order
 from staylens.runtime import cut_lineage, ship_package
 
-# Shard states are gathered on the driver up to this count and averaged in
-# shard order (bit-for-bit reproducible); above it they are tree-reduced on
-# executors.
-DRIVER_MERGE_MAX_SHARDS = 32
+# Shard states travel in blocks of this many numbers, each averaged by one task.
+STATE_BLOCK = 65_536
 
 
 def feature_matrix(col: pa.Array, dim: int) -> np.ndarray:
@@ -151,8 +149,8 @@ class FitConfig:
     loss: str | None = "mse"
     batch_size: int = 64
     seed: int = 42
-    shards: int | None = None
-    rows_per_shard: int = 50_000
+    # Parts of the training rows fitted side by side and averaged after every epoch.
+    shards: int = 2
     early_stopping_patience: int | None = None
 
 
@@ -244,9 +242,11 @@ def fit(
         raise ValueError("no training rows")
     dim = len(base.select("features").first()[0])
     _check_inputs(base, dim, list(feature_names))
-    shards = config.shards or max(1, math.ceil(n_train / config.rows_per_shard))
+    shards = config.shards
+    if shards < 1:
+        raise ValueError("shards must be at least 1")
     shard = F.pmod(F.xxhash64(F.lit(config.seed), F.col(id_col)), F.lit(shards)).cast("int")
-    base = cut_lineage(base.withColumn("shard", shard).repartition(shards, "shard"))
+    base = cut_lineage(base.withColumn("shard", shard).repartitionById(shards, F.col("shard")))
     val_rows = cut_lineage(val.select(id_col, "features", "label")) if val is not None else None
 
     arch = Architecture(dim, tuple(config.hidden_dims))
@@ -261,7 +261,7 @@ def fit(
     out_schema = T.StructType([
         T.StructField("shard", T.IntegerType()), T.StructField("rows", T.LongType()),
         T.StructField("steps", T.LongType()), T.StructField("loss_sum", T.DoubleType()),
-        T.StructField("state", T.BinaryType()),
+        T.StructField("block", T.IntegerType()), T.StructField("state", T.BinaryType()),
     ])
     size = arch.size
 
@@ -277,12 +277,14 @@ def fit(
             def finish(st):
                 if st["px"]:
                     take(st, sum(len(p) for p in st["py"]))
-                blob = np.concatenate([st["theta"], st["m"], st["v"]]).astype(np.float32).tobytes()
+                state = np.concatenate([st["theta"], st["m"], st["v"]]).astype(np.float32)
+                blocks = [state[i:i + STATE_BLOCK].tobytes() for i in range(0, len(state), STATE_BLOCK)]
+                k = len(blocks)
                 return pa.RecordBatch.from_arrays(
-                    [pa.array([st["shard"]], pa.int32()), pa.array([st["rows"]], pa.int64()),
-                     pa.array([st["steps"]], pa.int64()), pa.array([st["loss_sum"]], pa.float64()),
-                     pa.array([blob], pa.binary())],
-                    names=["shard", "rows", "steps", "loss_sum", "state"],
+                    [pa.array([st["shard"]] * k, pa.int32()), pa.array([st["rows"]] * k, pa.int64()),
+                     pa.array([st["steps"]] * k, pa.int64()), pa.array([st["loss_sum"]] * k, pa.float64()),
+                     pa.array(range(k), pa.int32()), pa.array(blocks, pa.binary())],
+                    names=["shard", "rows", "steps", "loss_sum", "block", "state"],
                 )
 
             def take(st, k):
@@ -322,7 +324,7 @@ def fit(
             "shard", "_order", id_col
         ).select("shard", "features", "label")
         results = ordered.mapInArrow(run_partition, out_schema)
-        theta, m, v, step, train_loss = _merge(results, size, step, shards)
+        theta, m, v, step, train_loss = _merge(results, size, step)
         bc.unpersist()
 
         record = {"epoch": epoch, "train_loss": train_loss, "val_loss": None, "val_rmse": None}
@@ -347,27 +349,30 @@ def fit(
     return FitResult(RegressorModel(arch, final, list(feature_names)), history, best_epoch)
 
 
-def _merge(results: DataFrame, size: int, step: int, shards: int):
-    """Row-weighted average of the shard states; returns (theta, m, v, step, train_loss)."""
-    if shards <= DRIVER_MERGE_MAX_SHARDS:
-        rows = sorted(results.collect(), key=lambda r: r["shard"])
-        total = sum(r["rows"] for r in rows)
-        acc = np.zeros(3 * size, dtype=np.float64)
-        for r in rows:
-            acc += np.frombuffer(r["state"], dtype=np.float32).astype(np.float64) * r["rows"]
-        loss_sum = sum(r["loss_sum"] for r in rows)
-        steps = max(r["steps"] for r in rows)
-    else:
-        def seq(a, r):
-            a[0] += np.frombuffer(r["state"], dtype=np.float32).astype(np.float64) * r["rows"]
-            return (a[0], a[1] + r["rows"], a[2] + r["loss_sum"], max(a[3], r["steps"]))
-
-        def comb(a, b):
-            return (a[0] + b[0], a[1] + b[1], a[2] + b[2], max(a[3], b[3]))
-
-        acc, total, loss_sum, steps = results.rdd.treeAggregate(
-            (np.zeros(3 * size), 0, 0.0, 0), seq, comb, depth=2
-        )
-    avg = (acc / max(total, 1)).astype(np.float32)
+def _average(states: pa.Table) -> pa.Table:
+    """One block of all shards' states, averaged by rows in shard order."""
+    order = np.argsort(states["shard"].to_numpy())
+    rows = states["rows"].to_numpy()[order]
+    total = 0.0
+    for place, weight in zip(order, rows):
+        total = total + np.frombuffer(states["state"][int(place)].as_py(), np.float32).astype(np.float64) * weight
+    return pa.table({
+        "block": states["block"][:1], "rows": pa.array([int(rows.sum())]),
+        "steps": pa.array([int(states["steps"].to_numpy().max())]),
+        "loss_sum": pa.array([float(sum(states["loss_sum"].to_numpy()[order].tolist()))]),
+        "state": pa.array([(total / rows.sum()).astype(np.float32).tobytes()], pa.binary()),
+    })
+
+
+def _merge(results: DataFrame, size: int, step: int):
+    """Row-weighted average of the shard states; returns (theta, m, v, step, train_loss).
+
+    Executors average the states block by block, always in shard order, so the
+    result depends on neither the number of shards per task nor their arrival.
+    """
+    merged = results.groupBy("block").applyInArrow(
+        lambda states: _average(states), "block int, rows long, steps long, loss_sum double, state binary").collect()
+    blocks = sorted(merged, key=lambda r: r["block"])
+    avg = np.concatenate([np.frombuffer(r["state"], np.float32) for r in blocks])
     theta, m, v = avg[:size].copy(), avg[size:2 * size].copy(), avg[2 * size:].copy()
-    return theta, m, v, step + steps, loss_sum / max(total, 1)
+    return theta, m, v, step + blocks[0]["steps"], blocks[0]["loss_sum"] / blocks[0]["rows"]
