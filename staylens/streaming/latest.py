@@ -36,6 +36,9 @@ class LatestTable:
         except AnalysisException:
             return False
 
+    def last_version(self) -> int:
+        return self.spark.read.parquet(self.path).agg(F.max(VERSION)).first()[0] or 0
+
     def current(self, schema_hint: DataFrame | None = None) -> DataFrame:
         """One row per key: the values of its highest version."""
         try:

@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from staylens.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, seconds_interval, sized_broadcast
 from staylens.plans import features as feat
 from staylens.plans import preset
+from staylens.runtime import cut_lineage
 from staylens.sources.tables import read_stream, read_table
 from staylens.streaming.latest import LatestTable
 
 HOUR = 3600
+# Versions of successive batches lie this far apart, leaving room for refreshes between them.
+BATCH_STEP = 1_000_000
 
 
 def _anchor(static: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
@@ -197,9 +200,14 @@ def stay_features_upsert_stream(
         affected = base.join(v_keys, "icustay_id", "left_semi").unionByName(
             base.join(l_keys, "hadm_id", "left_semi")
         ).dropDuplicates(["icustay_id"])
-        feature_table.write_batch(rows_for(affected), batch_id + 1)
+        feature_table.write_batch(rows_for(affected), (batch_id + 1) * BATCH_STEP)
         changed.unpersist()
 
     run_to_end(sums, checkpoint, on_batch, available_now=available_now)
+    # Stays closed, and diagnoses or demographics added, since the table was filled.
+    stored = feature_table.current().select(*columns)
+    changed = cut_lineage(rows_for(base).exceptAll(stored))
+    if not changed.isEmpty():
+        feature_table.write_batch(changed, feature_table.last_version() + 1)
     base.unpersist()
     return feature_table
