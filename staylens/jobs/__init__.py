@@ -7,15 +7,21 @@ folder (see :mod:`staylens.runtime`).  Reference SQL that states what a job
 returns sits beside the job code as ``<name>.sql`` (DuckDB dialect, over the
 tables registered as views under their own names).  A reference file may
 use a shared sub-query from ``sql/parts`` by writing ``{{part_name}}``.
+``{{stay_features}}`` stands for the stored stay feature table, which must be
+registered beside the raw tables.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 
 
+STORED_FEATURES = "stay_features"
+
+
 def _inline_parts(text: str, depth: int = 0) -> str:
     for part in sorted((SQL_DIR / "parts").glob("*.sql")):
         token = "{{" + part.stem + "}}"
@@ -27,7 +33,13 @@ def _inline_parts(text: str, depth: int = 0) -> str:
 
 def reference_sql(name: str) -> str:
     """The reference SQL text stating what job ``name`` returns."""
-    return _inline_parts((SQL_DIR / f"{name}.sql").read_text())
+    text = _inline_parts((SQL_DIR / f"{name}.sql").read_text())
+    return text.replace("{{" + STORED_FEATURES + "}}", STORED_FEATURES)
+
+
+def reads_stored_features(name: str) -> bool:
+    """Whether the reference SQL of ``name`` needs the stored stay feature table."""
+    return re.search(rf"\b{STORED_FEATURES}\b", reference_sql(name)) is not None
 
 
 def reference_sql_names() -> list[str]:

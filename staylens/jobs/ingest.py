@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.jobs.features import build_stay_features
 from staylens.plans.prepare import require_column
 from staylens.plans import preset
-from staylens.runtime import fresh_work_path
+from staylens.runtime import fresh_work_path, work_path
 from staylens.sources.cache import materialize, parquet_sink, parquet_source, write_complete
 from staylens.sources.ingest import flag_diagnoses, one_per_row_id, read_routed, route_by_stay
 from staylens.sources.tables import Tables, sql_source, read_table
-from staylens.jobs.spark_sql import STAY_FEATURES_SQL
+from staylens.jobs.spark_sql import HOSPITAL_STAYS_SQL
 
 
 def labevents_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,21 +59,20 @@ def read_feature_table(spark: SparkSession, path: str, schema=None) -> DataFrame
     return df
 
 
-def stay_features_cached(spark: SparkSession, base_dir: str, cache_path: str | None = None) -> DataFrame:
-    """The stay feature table through a path-keyed Parquet cache.
-
-    Without an explicit path the cache lives in the session's work folder,
-    keyed by the source folder.
-    """
-    if cache_path is None:
-        key = "".join(ch if ch.isalnum() else "_" for ch in base_dir.strip("/"))
-        cache_path = fresh_work_path(spark, "cache", key).rsplit("/", 1)[0]
+def cached_stay_features(spark: SparkSession, base_dir: str, cache_path: str | None = None) -> DataFrame:
+    """The stay feature table through the Parquet cache at ``cache_path``; without a path nothing is cached."""
     return materialize(spark, lambda: build_stay_features(spark, base_dir), cache_path)
 
 
-def custom_sql_features(spark: SparkSession, base_dir: str, sql: str = STAY_FEATURES_SQL) -> DataFrame:
+def stay_features_cached(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stay feature table, cached in the session's work folder under a digest of the source folder."""
+    key = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()
+    return cached_stay_features(spark, base_dir, work_path(spark, "cache", key))
+
+
+def custom_sql_features(spark: SparkSession, base_dir: str, sql: str = HOSPITAL_STAYS_SQL) -> DataFrame:
     """Caller-supplied Spark SQL over the registered tables as the feature table.
 
-    The default text is the built-in feature query written in Spark SQL.
+    The default text asks for hospital stays instead of intensive-care stays.
     """
     return sql_source(spark, base_dir, sql)

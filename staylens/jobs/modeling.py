@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from staylens.functions.losses import loss_summary
 from staylens.jobs.prepare import SEED, VAL_SIZE, materialized_features, temporal_fit_apply
+from staylens.jobs.spark_sql import HOSPITAL_STAYS_SQL
 from staylens.model.linear import linear_full_batch_fit
 from staylens.model.regressor import FitConfig, RegressorModel, fit, history_frame
 from staylens.plans.training import TrainingSet, prepare_training_set
 from staylens.runtime import cut_lineage, fresh_work_path
+from staylens.sources.cache import materialize
+from staylens.sources.tables import sql_source
 
 
 def training_set(spark: SparkSession, base_dir: str) -> TrainingSet:
@@ -20,6 +23,27 @@ def training_set(spark: SparkSession, base_dir: str) -> TrainingSet:
     return ts
 
 
+def training_set_of_sql(spark: SparkSession, base_dir: str, sql: str, *, label: str, id_col: str | None = None,
+                        cache_path: str | None = None, numeric_fill: str = "median", max_label: float | None = None,
+                        val_size: float = VAL_SIZE, seed: int = SEED) -> TrainingSet:
+    """From caller SQL over the tables to model-ready rows, in one call.
+
+    The query's result is cached at ``cache_path``; a complete cached result is
+    used instead of running the query.
+    """
+    rows = materialize(spark, lambda: sql_source(spark, base_dir, sql), cache_path)
+    return prepare_training_set(rows, id_col=id_col, label=label, numeric_fill=numeric_fill, max_label=max_label,
+                                val_size=val_size, seed=seed)
+
+
+def training_set_from_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training and validation rows for the length of hospital stays, from a query without ids."""
+    root = fresh_work_path(spark, "training_set_from_sql")
+    made = training_set_of_sql(spark, base_dir, HOSPITAL_STAYS_SQL, label="hospital_hours", cache_path=f"{root}/source")
+    made.write(spark, f"{root}/set")
+    return spark.read.parquet(f"{root}/set/rows").select("split", "bin", "label", "features")
+
+
 def example_network(input_dim: int) -> RegressorModel:
     """A fixed two-unit network: 2 * relu(age - 60) + 3 * relu(heart rate - 80) + 24.
 

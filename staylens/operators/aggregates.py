@@ -7,6 +7,7 @@ to one partial row per task before it moves.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -65,16 +66,26 @@ def _located_quantiles(cum: DataFrame, targets: DataFrame, group_cols: list[str]
     )
 
 
+# Relative error of a position computed in floating point; nearer to a whole rank, it is that rank.
+ROUNDING = 4e-15
+
+
+def _position(n: int, prob: float) -> float:
+    h = (n - 1) * prob
+    return float(round(h)) if abs(h - round(h)) <= ROUNDING * h else h
+
+
 def _target_positions(targets: DataFrame) -> DataFrame:
     return (
         targets.withColumn("h", (F.col("n") - 1).cast("double") * F.col("prob"))
+        .withColumn("h", F.when(F.abs(F.col("h") - F.rint("h")) <= ROUNDING * F.col("h"), F.rint("h")).otherwise(F.col("h")))
         .withColumn("lo_pos", F.floor("h").cast("long"))
         .withColumn("hi_pos", F.ceil("h").cast("long"))
     )
 
 
-# Columns with at most this many values use Spark's exact in-memory
-# ``percentile`` aggregate (one pass); the bound is measured before it is used.
+# Columns with at most this many values are sorted in memory
+# (one pass); the bound is measured before it is used.
 IN_MEMORY_MAX_VALUES = 200_000
 
 
@@ -104,8 +115,8 @@ def exact_quantiles(
 
     A first pass counts each column's values (skipped when the caller passes
     ``value_counts``, the non-missing values per column); when every column
-    has at most ``in_memory_max_values`` of them, a single aggregation with
-    Spark's exact ``percentile`` (same interpolation) is used instead.
+    has at most ``in_memory_max_values`` of them, a single aggregation sorts
+    them and the same positions are read off.
 
     Returns ``(column_name, prob_index, prob, quantile)``; a column without
     values yields NULL quantiles.
@@ -119,11 +130,17 @@ def exact_quantiles(
     else:
         counts = [int(value_counts[c]) for c in columns]
     if max(counts, default=0) <= in_memory_max_values:
-        row = df.agg(*[F.percentile(v, probs).alias(f"q{i}") for i, v in enumerate(values)]).first()
-        rows = [
-            (c, j, p, (row[f"q{i}"][j] if row[f"q{i}"] is not None else None))
-            for i, c in enumerate(columns) for j, p in enumerate(probs)
-        ]
+        at = [[_position(n, p) if n else 0.0 for p in probs] for n in counts]
+        ordered = df.agg(*[F.sort_array(F.collect_list(v)).alias(f"v{i}") for i, v in enumerate(values)])
+        row = ordered.select(*[
+            F.array(*[F.get(f"v{i}", F.lit(int(end(h)))) for h in at[i] for end in (math.floor, math.ceil)]).alias(f"q{i}")
+            for i in range(len(columns))]).first()
+
+        def between(i: int, j: int) -> float | None:
+            low, high = row[f"q{i}"][2 * j:2 * j + 2]
+            return None if low is None else low + (at[i][j] - math.floor(at[i][j])) * (high - low)
+
+        rows = [(c, j, p, between(i, j)) for i, c in enumerate(columns) for j, p in enumerate(probs)]
         return spark.createDataFrame(rows, "column_name string, prob_index int, prob double, quantile double")
     long = to_long(df, columns)
     delta = 2.0 / sketch_accuracy

@@ -174,6 +174,10 @@ def vitals_summary(
     return pooled_item_means(rows, "icustay_id", "itemid", "valuenum", items, count_name)
 
 
+def _listed(items: Mapping[str, Sequence[int]]) -> list[int]:
+    return sorted({item for ids in items.values() for item in ids})
+
+
 def stay_features(
     icustays: DataFrame,
     patients: DataFrame,
@@ -206,6 +210,9 @@ def stay_features(
         stays = stay_durations(icustays)
         demo = demographics(patients, admissions, broadcast_max_rows=broadcast_max_rows)
         dx = diagnosis_summary(diagnoses_icd, d_icd_diagnoses)
+        # Only the listed items reach the output, so no others are joined.
+        labevents = labevents.where(F.col("itemid").isin(_listed(preset.LAB_ITEMS)))
+        chartevents = chartevents.where(F.col("itemid").isin(_listed(preset.VITAL_ITEMS)))
         labs = lab_summary(labevents, admissions, broadcast_max_rows=broadcast_max_rows).drop("lab_count_24h")
         vitals = vitals_summary(chartevents, icustays, broadcast_max_rows=broadcast_max_rows).drop("vitals_count_24h")
 

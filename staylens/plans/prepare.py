@@ -24,9 +24,6 @@ from staylens.plans import preset
 
 UNKNOWN = "Unknown"
 FILL_METHODS = ("median", "mean")
-# Largest one-hot vocabulary accepted; the levels must reach the driver to
-# define the output columns, so an unbounded vocabulary is refused.
-MAX_VOCABULARY = 10_000
 
 
 def require_column(df: DataFrame, name: str) -> None:
@@ -122,13 +119,14 @@ def fill_statistics(
 def indicator_names(levels: Sequence[tuple[str, str]]) -> list[str]:
     """``column_level`` names; a later name equal to an earlier one ignoring case
     gets ``__2``, ``__3``, ... so every name is unique without regard to case."""
-    seen: dict[str, int] = {}
+    used: set[str] = set()
     names = []
     for column, level in levels:
-        base = f"{column}_{level}"
-        key = base.lower()
-        seen[key] = seen.get(key, 0) + 1
-        names.append(base if seen[key] == 1 else f"{base}__{seen[key]}")
+        name, copy = f"{column}_{level}", 2
+        while name.lower() in used:
+            name, copy = f"{column}_{level}__{copy}", copy + 1
+        used.add(name.lower())
+        names.append(name)
     return names
 
 
@@ -142,7 +140,7 @@ class VocabularyEntry:
 
 
 def learn_vocabulary(
-    df: DataFrame, columns: Sequence[str], first_index: int, max_levels: int = MAX_VOCABULARY
+    df: DataFrame, columns: Sequence[str], first_index: int
 ) -> list[VocabularyEntry]:
     """Observed levels of ``columns`` (NULL already filled), in column order and
     then code-point order, with indicator names and input positions."""
@@ -154,9 +152,7 @@ def learn_vocabulary(
         .where(F.col("level").isNotNull())
         .groupBy("ci", "level").agg(F.count(F.lit(1)).alias("row_count"))
     )
-    rows = levels.limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"one-hot vocabulary exceeds {max_levels} levels; encode high-cardinality columns otherwise")
+    rows = levels.collect()
     rows.sort(key=lambda r: (r["ci"], r["level"]))
     names = indicator_names([(columns[r["ci"]], r["level"]) for r in rows])
     return [

@@ -14,13 +14,13 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.operators.aggregates import approx_quantiles, exact_quantiles
 from staylens.operators.ranking import exact_positions, hash_order
 
 # Largest number of strata accepted: quotas are computed on the driver from
 # one count per stratum.
-MAX_STRATA = 100_000
 
 
 def decile_probabilities(q: int = 10) -> list[float]:
@@ -76,14 +76,14 @@ def validation_total(n: int, val_size: float) -> int:
     return math.ceil(share * n)
 
 
-def stratum_quotas(counts: dict, val_size: float) -> dict:
+def stratum_quotas(counts: dict, val_size: float, of_total: bool = False) -> dict:
     """Validation rows per stratum: floor of each stratum's exact share
-    ``val_size * n_b``, then one more for the strata with the largest
+    ``val_size * n_b`` (with ``of_total``: of ``ceil(val_size * n) * n_b / n``), then one more for the strata with the largest
     fractional parts (ties to the lower stratum) until ``ceil(val_size * n)``."""
     share = Fraction(str(val_size))
     n = sum(counts.values())
     total = validation_total(n, val_size)
-    exact = {s: share * c for s, c in counts.items()}
+    exact = {s: Fraction(total * c, n) if of_total else share * c for s, c in counts.items()}
     quotas = {s: math.floor(v) for s, v in exact.items()}
     rest = total - sum(quotas.values())
     order = sorted(counts, key=lambda s: (-(exact[s] - quotas[s]), s))
@@ -92,14 +92,6 @@ def stratum_quotas(counts: dict, val_size: float) -> dict:
     return quotas
 
 
-def _quota_lookup(strata_col: str, quotas: dict) -> Column:
-    expr = None
-    for s, qv in quotas.items():
-        cond = F.col(strata_col) == F.lit(s)
-        expr = F.when(cond, F.lit(qv)) if expr is None else expr.when(cond, F.lit(qv))
-    return (expr.otherwise(F.lit(0)) if expr is not None else F.lit(0)).cast("long")
-
-
 def stratified_split(
     df: DataFrame,
     strata_col: str | None,
@@ -107,6 +99,7 @@ def stratified_split(
     val_size: float = 0.3,
     seed: int = 42,
     split_col: str = "split",
+    of_total: bool = False,
 ) -> DataFrame:
     """Add ``split`` ('train' / 'val') with exact per-stratum validation quotas.
 
@@ -116,15 +109,15 @@ def stratified_split(
     """
     group = strata_col or "_stratum"
     work = df if strata_col else df.withColumn(group, F.lit(0))
-    counts_rows = work.groupBy(group).count().limit(MAX_STRATA + 1).collect()
-    if len(counts_rows) > MAX_STRATA:
-        raise ValueError(f"more than {MAX_STRATA} strata")
-    quotas = stratum_quotas({r[group]: int(r["count"]) for r in counts_rows}, val_size)
+    counts_rows = work.groupBy(group).count().collect()
+    quotas = stratum_quotas({r[group]: int(r["count"]) for r in counts_rows}, val_size, of_total)
+    fields = [T.StructField("_of", work.schema[group].dataType), T.StructField("_quota", T.LongType())]
+    allowed = df.sparkSession.createDataFrame(list(quotas.items()), T.StructType(fields))
     ordered = work.withColumn("_order", hash_order(seed, *[F.col(c) for c in id_cols]))
     ranked = exact_positions(ordered, [group], "_order", list(id_cols), position_col="_pos")
-    out = ranked.withColumn(
-        split_col, F.when(F.col("_pos") < _quota_lookup(group, quotas), F.lit("val")).otherwise(F.lit("train"))
-    ).drop("_order", "_pos")
+    out = ranked.join(allowed, ranked[group] == allowed["_of"], "left").withColumn(
+        split_col, F.when(F.col("_pos") < F.col("_quota"), F.lit("val")).otherwise(F.lit("train"))
+    ).drop("_order", "_pos", "_of", "_quota")
     return out if strata_col else out.drop(group)
 
 

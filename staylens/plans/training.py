@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.plans import preset
-from staylens.plans.prepare import PreprocessModel, Preprocessor
+from staylens.plans.prepare import PreprocessModel, Preprocessor, require_column
 from staylens.plans.split import bin_column, quantile_edges, stratified_split
 from staylens.runtime import cut_lineage
 
@@ -47,7 +47,8 @@ class TrainingSet:
 def prepare_training_set(
     features: DataFrame,
     *,
-    id_col: str = "icustay_id",
+    id_col: str | None = "icustay_id",
+    label: str = preset.LABEL,
     val_size: float = 0.3,
     seed: int = 42,
     numeric_fill: str = "median",
@@ -57,15 +58,20 @@ def prepare_training_set(
     """Preprocess with one-hot encoding, bin the label, split and assemble.
 
     When the label cannot be binned (fewer than two distinct edges) the split
-    falls back to an unstratified exact split.
+    falls back to an unstratified exact split.  Without an ``id_col`` rows are told
+    apart by a digest of all their values; equal rows are separate rows.
     """
-    model = Preprocessor(max_label=max_label, numeric_fill=numeric_fill, one_hot=True).fit(features)
+    require_column(features, label)
+    model = Preprocessor(label=label, max_label=max_label, numeric_fill=numeric_fill, one_hot=True).fit(features)
+    key = id_col or "_row_digest"
+    if id_col is None:
+        features = features.withColumn(key, F.sha2(F.to_json(F.struct(*features.columns)), 256))
     filled = cut_lineage(model.filled(features))
     edges = quantile_edges(filled, model.label, quantiles)
     binned = filled.withColumn("bin", bin_column(F.col(model.label), edges) if len(edges) >= 2 else F.lit(0))
-    split = stratified_split(binned, "bin" if len(edges) >= 2 else None, [id_col], val_size, seed)
+    split = stratified_split(binned, "bin" if len(edges) >= 2 else None, [key], val_size, seed, of_total=True)
     rows = split.select(
-        id_col, "split", "bin", F.col(model.label).cast("float").alias("label"),
+        *([id_col] if id_col else []), "split", "bin", F.col(model.label).cast("float").alias("label"),
         model.features_column().alias("features"),
     )
     return TrainingSet(rows, model, edges)

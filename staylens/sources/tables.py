@@ -7,6 +7,7 @@ Catalyst then prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.sources.schemas import SCHEMAS
@@ -18,14 +19,27 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def check_stored_schema(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Fail, naming the column, when the stored files of a table differ from its declared schema."""
+    stored = spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name)).schema
+    kinds = {f.name: f.dataType for f in stored.fields}
+    for field in SCHEMAS[name].fields:
+        if field.name not in kinds:
+            raise ValueError(f"table {name} lacks column {field.name}")
+        if kinds[field.name] != field.dataType:
+            raise ValueError(f"column {field.name} of table {name} is stored as {kinds[field.name].simpleString()}, "
+                             f"not {field.dataType.simpleString()}")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one warehouse table with its declared column types.
 
-    A column stored with another type fails the read (Parquet schema mismatch)
-    instead of being coerced.
+    A missing column and one stored with another type, wider or narrower, fail
+    here instead of being coerced or read as NULL.
     """
     if name not in SCHEMAS:
         raise ValueError(f"unknown table {name!r}; known tables: {', '.join(CLINICAL_TABLES)}")
+    check_stored_schema(spark, base_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
@@ -63,10 +77,18 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
 
     A table stored as a folder streams every file that lands in it.  A table
     stored as a single file is watched through its parent folder, limited to
-    that file name.
+    that file name.  Files present at the start are checked like those of
+    :func:`read_table`.
     """
     import os
 
+    try:
+        check_stored_schema(spark, base_dir, name)
+    except AnalysisException as error:
+        # An empty or missing folder has no schema yet; its files are still to come.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+
     path = table_path(base_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

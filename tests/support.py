@@ -34,8 +34,24 @@ def make_session() -> SparkSession:
     return spark
 
 
-def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
+_STORED: dict[str, str] = {}
+
+
+def stored_features(spark: SparkSession, base_dir: str) -> str:
+    """The stay feature table of ``base_dir`` as Parquet, written once; hand-worked cases test its content."""
+    from staylens.jobs.features import stay_features
+
+    if base_dir not in _STORED:
+        path = os.path.join(tempfile.mkdtemp(prefix="staylens-features-"), "stay_features")
+        stay_features(spark, base_dir).write.parquet(path)
+        _STORED[base_dir] = path
+    return _STORED[base_dir]
+
+
+def duck_rows(sql: str, base_dir: str, stored: str | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
+    if stored:
+        con.execute(f"CREATE VIEW stay_features AS SELECT * FROM read_parquet('{stored}/*.parquet')")
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
@@ -78,7 +94,8 @@ def close(a, b, tol=1e-6):
 def compare(df: DataFrame, sql: str, base_dir: str, tol: float = 1e-6) -> list[str]:
     """Differences between a DataFrame and DuckDB SQL (as multisets of rows)."""
     problems = []
-    dcols, drows = duck_rows(sql, base_dir)
+    stored = stored_features(df.sparkSession, base_dir) if "stay_features" in sql else None
+    dcols, drows = duck_rows(sql, base_dir, stored)
     if list(df.columns) != dcols:
         problems.append(f"columns differ: {df.columns} vs {dcols}")
         return problems

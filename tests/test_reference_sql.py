@@ -27,8 +27,3 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
         pytest.skip(f"no {scale} tables")
     problems = compare(job(name)(spark, base), reference_sql(name), base)
     assert not problems, problems
-
-
-def test_flagship_matches_reference_sql_at_sf001(spark, data_root):
-    base = os.path.join(data_root, "sf0.01")
-    assert not compare(job("stay_features")(spark, base), reference_sql("stay_features"), base)
