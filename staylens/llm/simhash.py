@@ -95,10 +95,6 @@ def _midpoints(marks: DataFrame) -> DataFrame:
 
 def _spanning_links(marks: list[int]) -> Iterator[tuple[int, int]]:
     """A spanning forest of the near pairs among ``marks``."""
-    if len(marks) == 2:
-        if (marks[0] ^ marks[1]).bit_count() <= MAX_BITS:
-            yield marks[0], marks[1]
-        return
     left = np.array(marks, np.uint64)
     while len(left):
         reached, left = [left[0]], left[1:]
@@ -127,14 +123,19 @@ def links(marks: DataFrame, paired_up_to: int = PAIRED_UP_TO) -> DataFrame:
     Any two such fingerprints are joined by a path of edges, though not every pair
     is an edge itself.
     """
-    entries = _entries(marks)
-    shared = cut_lineage(entries.groupBy("bit", "rest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
+    tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = _entries(marks.repartition(tasks, "mark"))
+    shared = cut_lineage(entries.groupBy("bit", "rest").agg(
+        F.count(F.lit(1)).alias("n"), F.min("mark").alias("u"), F.max("mark").alias("v")).where(F.col("n") > 1))
+    # Most shared entries are chance meetings of two, and the smallest and largest are these two.
+    near = F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= MAX_BITS
+    pairs = shared.where((F.col("n") == 2) & near).select("u", "v")
     groups = (
-        entries.join(shared.where(F.col("n") <= paired_up_to), ["bit", "rest"])
+        entries.join(shared.where(F.col("n").between(3, paired_up_to)).select("bit", "rest"), ["bit", "rest"])
         .groupBy("bit", "rest").agg(F.collect_list("mark").alias("marks")).select("marks")
     )
-    edges = groups.mapInArrow(_link_groups, "u long, v long")
-    crowded = shared.where(F.col("n") > paired_up_to)
+    edges = pairs.unionByName(groups.mapInArrow(_link_groups, "u long, v long"))
+    crowded = shared.where(F.col("n") > max(paired_up_to, 2))
     if not crowded.isEmpty():
         around = _midpoints(entries.join(crowded, ["bit", "rest"], "left_semi").select("mark").distinct())
         centres = around.groupBy("middle").agg(F.min("mark").alias("v")).where(F.col("v").isNotNull())
