@@ -25,12 +25,3 @@ def ascii_lower(text: Column) -> Column:
 def whole_text(text: str) -> Column:
     """The text column with NULL read as the empty text."""
     return F.coalesce(F.col(text).cast("string"), F.lit(""))
-
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a row number that is unique even where document ids repeat.
-
-    The number comes from a row's place in the input, so it is the same each
-    time a stored table is read again.  Checkpoint computed inputs first.
-    """
-    return docs.withColumn(ROW, F.monotonically_increasing_id())

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import ship_package
-from .common import ROW, numbered
 
 MAX_EDIT_SHARE = 0.2
 # Characters of benchmark text sent to every task at once; larger benchmarks take several passes.
@@ -148,8 +147,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     return found if found is not None else docs.sparkSession.createDataFrame([], RESULT)
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, text: str = "text", **settings) -> DataFrame:
-    """The documents that hold no item, with their columns unchanged."""
-    rows = numbered(docs)
-    leaks = find_leaks(rows.select(ROW, text), items, ROW, text, **settings).select(F.col("doc_id").alias(ROW)).distinct()
-    return rows.join(leaks, ROW, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+def drop_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
+               item_text: str = "text", max_edit_share: float = MAX_EDIT_SHARE,
+               block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The documents that hold no item, with their columns unchanged.
+
+    Documents are filtered where they lie, once for each block of items.
+    """
+    ship_package(docs.sparkSession)
+    place = docs.columns.index(text)
+    kept = docs
+    for block in _item_blocks(items, item_id, item_text, block_chars):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            finder = Finder(shared.value, max_edit_share)
+            for batch in batches:
+                yield batch.filter(pa.array([not finder.search(t.as_py()) for t in batch.column(place)], pa.bool_()))
+
+        kept = kept.mapInArrow(clean, docs.schema)
+    return kept

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import ROW, ascii_lower, numbered, whole_text
+from .common import ROW, ascii_lower, whole_text
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM = 3
@@ -76,38 +76,38 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "template", "label", "exact", F.size(_grams(_words(F.col("body")))).alias("n_grams"),
         F.posexplode(_grams(_words(F.col("body")))).alias("place", "gram"))
 
-    rows = numbered(docs).select(ROW, F.col(doc_id).alias("doc_id"), whole_text(text).alias("__text"))
-    grams = rows.select(ROW, F.posexplode(_grams(_words(F.col("__text")))).alias("at", "gram"))
-    diagonals = (
-        grams.join(F.broadcast(places), "gram")
-        .groupBy(ROW, "template", "label", "exact", "n_grams", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.count(F.lit(1)).alias("votes"), F.min("place").alias("low"), F.max("place").alias("high"))
-    )
+    # One read of the documents numbers their rows; an entry without a gram keeps those that hold no license.
+    words = docs.select(F.monotonically_increasing_id().alias(ROW), F.col(doc_id).alias("doc_id"),
+                        _words(whole_text(text)).alias("words"))
+    document = [ROW, "doc_id", "n_words"]
+    grams = words.select(
+        ROW, "doc_id", F.size("words").cast("long").alias("n_words"),
+        F.posexplode(F.concat(F.array(F.lit(None).cast("long")), _grams(F.col("words")))).alias("at", "gram"))
+    hits = grams.join(F.broadcast(places), "gram", "left").where(F.col("template").isNotNull() | (F.col("at") == 0))
+    template = ["template", "label", "exact", "n_grams"]
+    diagonals = hits.groupBy(*document, *template, (F.col("at") - 1 - F.col("place")).alias("diagonal")).agg(
+        F.count("place").alias("votes"), F.min("place").alias("low"), F.max("place").alias("high"))
     order = Window.partitionBy(ROW, "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT)
     copies = (
         diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("copy", F.sum("new").over(order))
-        .groupBy(ROW, "template", "label", "exact", "n_grams", "copy")
+        .groupBy(*document, *template, "copy")
         .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"),
              (F.max("high") - F.min("low") + 1).alias("reach"))
-        .withColumn("covered", F.least(F.lit(1.0), F.least("votes", "reach") / F.col("n_grams")))
+        .withColumn("share", F.least("votes", "reach") / F.col("n_grams"))
+        .withColumn("covered", F.when(F.col("share") > 1, 1.0).otherwise(F.col("share")))
     )
-    verified = copies.where(F.when(F.col("exact"), F.col("votes") == F.col("n_grams"))
-                            .otherwise(F.col("covered") >= MIN_COVERED))
+    verified = F.when(F.col("exact"), F.col("votes") == F.col("n_grams")).otherwise(F.col("covered") >= MIN_COVERED)
 
     def joined(labels: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_set(labels)), ",")
+        return F.array_join(F.sort_array(F.collect_set(F.when(verified, labels))), ",")
 
-    base = F.col("exact")
-    found = verified.groupBy(ROW).agg(
+    base = verified & F.col("exact")
+    return copies.groupBy(*document).agg(
         F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
-        joined(F.when(base, F.col("label"))).alias("base_labels"),
-        joined(F.col("label")).alias("labels"), F.max("covered").alias("score"))
-    counted = rows.select(ROW, "doc_id", F.size(_words(F.col("__text"))).cast("long").alias("n_words"))
-    return counted.join(found, ROW, "left").select(
-        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"))
+        joined(F.when(F.col("exact"), F.col("label"))).alias("base_labels"),
+        joined(F.col("label")).alias("labels"),
+        F.coalesce(F.max(F.when(verified, F.col("covered"))), F.lit(0.0)).alias("score")).drop(ROW)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import cut_lineage
-from .common import ROW, numbered, whole_text
+from .common import whole_text
 
 # Possessive quantifiers keep the scan linear; no later part can match what they give up.
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -30,6 +30,8 @@ FORMATS = {
 # Kinds that cannot occur in a text without this character.
 NEEDS = {"email": "@", "phone": "+"}
 DISCOVERED = "id"
+# Digest of a text, by which spans found in it are joined back: equal texts hold equal spans.
+KEY = "__text_key"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 # A word, one space, and a token that holds a digit or an at sign.
 _INTRODUCED = r"(?<!\S)(\S++)[\x20\t]([^\s0-9@]*+[0-9@]\S*+)"
@@ -98,16 +100,16 @@ class Discovery:
 
 
 def _introduced(docs: DataFrame, text: str, settings: Discovery) -> DataFrame:
-    """One row for each identifier-like token after a word: row, pattern, token and place."""
+    """One row for each identifier-like token after a word: text key, pattern, token and place."""
     hits = docs.where(F.col(text).rlike("[0-9@]")).select(
-        ROW, F.explode(located(F.col(text), _INTRODUCED)).alias("hit"))
+        KEY, F.explode(located(F.col(text), _INTRODUCED)).alias("hit"))
     before = F.regexp_extract("hit.found", r"\A\S+", 0)
     token = F.regexp_replace("hit.found", r"\A\S+\s", "")
     lead = F.regexp_extract(token, r"\A[^\p{L}\p{N}+]*", 0)
     trimmed = F.regexp_replace(token, r"\A[^\p{L}\p{N}+]*+|[^\p{L}\p{N}]++\z", "")
     start = F.col("hit.start") + F.length(before) + 1 + F.length(lead)
     rows = hits.select(
-        ROW, F.lower(F.regexp_replace(before, r"[^\p{L}\p{N}]", "")).alias("pattern"),
+        KEY, F.lower(F.regexp_replace(before, r"[^\p{L}\p{N}]", "")).alias("pattern"),
         trimmed.alias("token"), start.alias("start"), (start + F.length(trimmed)).alias("end"))
     known = F.lit(False)
     for kind, form in FORMATS.items():
@@ -143,20 +145,20 @@ def find_spans(docs: DataFrame, text: str = "text", settings: Discovery = Discov
     The last holds discovered identifiers that no format covers.  NULL texts are
     empty.  Input columns named like a kind are replaced.
     """
-    rows = numbered(docs)
-    slim = rows.select(ROW, whole_text(text).alias("__text"))
+    rows = docs.withColumn(KEY, F.md5(whole_text(text).cast("binary")))
+    slim = rows.select(KEY, whole_text(text).alias("__text"))
     introduced = _introduced(slim, "__text", settings)
     kept = cut_lineage(introduced)
     discovered = (
         kept.where(~F.col("known")).join(trusted_patterns(kept, settings), "pattern", "left_semi")
-        .groupBy(ROW).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(DISCOVERED))
+        .groupBy(KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(DISCOVERED))
     )
     based = rows.drop(DISCOVERED).withColumns({kind: format_spans(whole_text(text), kind) for kind in FORMATS})
     known = F.concat(*[F.col(kind) for kind in FORMATS])
-    joined = based.join(discovered, ROW, "left")
+    joined = based.join(discovered, KEY, "left")
     free = F.filter(F.coalesce(DISCOVERED, F.expr("cast(array() as array<struct<start:int,end:int>>)")),
                     lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return joined.withColumn(DISCOVERED, free).drop(ROW)
+    return joined.withColumn(DISCOVERED, free).drop(KEY)
 
 
 def listed(kinds: list[str]) -> Column:

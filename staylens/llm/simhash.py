@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import cut_lineage, ship_package
-from .common import ROW, numbered
+from .common import ROW
 from .components import components
 
 MAX_BITS = 4
@@ -164,9 +164,19 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
         F.col("id").alias(doc_id), "fingerprint", "component_id")
 
 
-def keep_one_per_group(docs: DataFrame, text: str = "text", shingle_words: int = 4) -> DataFrame:
-    """The first row of every near-duplicate group, with its columns unchanged."""
-    rows = numbered(docs)
+def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                       shingle_words: int = 4) -> DataFrame:
+    """One row of every near-duplicate group, with its columns unchanged.
+
+    Rows are told apart by a hash of id and text, which stays the same however a
+    table is split when it is read again.  Of rows that repeat both, one stays.
+    """
+    rows = docs.withColumn(ROW, F.xxhash64(doc_id, text))
     groups = near_groups(rows.select(ROW, text), ROW, text, shingle_words)
-    first = groups.where(F.col(ROW) == F.col("component_id")).select(ROW)
-    return rows.join(first, ROW, "left_semi").select(*[f"`{c}`" for c in docs.columns])
+    first = cut_lineage(groups.where(F.col(ROW) == F.col("component_id")).groupBy(ROW).agg(
+        (F.count(F.lit(1)) > 1).alias("repeated")))
+    kept = rows.join(first.where(~F.col("repeated")), ROW, "left_semi")
+    repeated = first.where("repeated")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, ROW, "left_semi").dropDuplicates([doc_id, text]))
+    return kept.select(*[f"`{c}`" for c in docs.columns])
