@@ -9,8 +9,13 @@ from pyspark.sql import types as T
 from staylens.functions.losses import loss_summary
 from staylens.jobs.prepare import materialized_features, preprocessed
 from staylens.plans import preset
-from staylens.plans.prepare import label_outcome, numeric_feature_columns
+from staylens.plans.audit import audit_keys, drift
+from staylens.plans.prepare import label_filter, label_outcome, numeric_feature_columns
 from staylens.runtime import cut_lineage
+from staylens.sources.tables import CLINICAL_TABLES, read_table
+
+# Stays that began before this time are the early ones of the drift report.
+DRIFT_SPLIT = "2106-01-01 00:00:00"
 
 
 def label_filter_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +99,6 @@ def los_by_careunit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per first care unit: closed stays, mean / min / max length and the shares
     of stays the label filter would drop as non-positive or above the cap."""
     from staylens.plans.features import stay_durations
-    from staylens.sources.tables import read_table
 
     icu = read_table(spark, base_dir, "icustays")
     stays = stay_durations(icu).join(icu.select("icustay_id", "first_careunit"), "icustay_id")
@@ -116,7 +120,6 @@ def feature_coverage_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     feature that is often missing for one system points at an item set gap.
     """
     from staylens.jobs.features import build_stay_features
-    from staylens.sources.tables import read_table
 
     feats = build_stay_features(spark, base_dir).join(
         read_table(spark, base_dir, "icustays").select("icustay_id", "dbsource"), "icustay_id"
@@ -128,3 +131,15 @@ def feature_coverage_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("stays"),
         F.avg(F.when(F.col("present"), 1.0).otherwise(0.0)).alias("share_present"),
     )
+
+
+def source_tables_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key and referring column of the source tables: rows, NULLs, repeated keys and unmatched references."""
+    return audit_keys({name: read_table(spark, base_dir, name) for name in CLINICAL_TABLES})
+
+
+def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the label and each model input have shifted between earlier and later stays."""
+    stays = label_filter(materialized_features(spark, base_dir, keep_times=True))
+    late = F.col("intime") >= F.lit(DRIFT_SPLIT).cast("timestamp_ntz")
+    return drift(stays, late, [preset.LABEL, *preset.NUMERIC_FEATURES], preset.CATEGORY_FEATURES)
