@@ -14,7 +14,9 @@ import heapq
 import json
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import pairwise
 from sys import byteorder
 
 import pyarrow as pa
@@ -26,8 +28,6 @@ from ..runtime import ship_package
 # Words whose encoding a task remembers.
 REMEMBERED = 200_000
 MAX_REMEMBERED_CHARS = 64
-# Characters with the White_Space property.
-_SPACE = r"[\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
 
 
 def byte_symbols() -> list[str]:
@@ -53,28 +53,27 @@ class Codec:
         self.strings = {i: s for s, i in self.ids.items()} | {i: s for s, i in self.special.items()}
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.find_words = regex.compile(split["pattern"]["Regex"]).findall
-        self.one_space = regex.compile(_SPACE).sub
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")").split if self.special else None
         self.symbols = byte_symbols()
-        self.known: dict[str, list[int]] = {}
+        # Tokens of known words as packed integers, which Python's garbage collector need not visit.
+        self.known: dict[str, bytes] = {}
 
     def encode_word(self, word: str) -> list[int]:
         symbols = [self.symbols[b] for b in word.encode("utf-8", "replace")]
         symbols[-1] += self.suffix
-        size = len(symbols)
+        size, ranks = len(symbols), self.ranks
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
-        queue: list[tuple[int, int, str, str]] = []
+        queue = [(ranks[pair], at, *pair) for at, pair in enumerate(pairwise(symbols)) if pair in ranks]
+        heapq.heapify(queue)
 
         def offer(at: int) -> None:
             follower = after[at] if at >= 0 else size
             if follower < size:
-                rank = self.ranks.get((symbols[at], symbols[follower]))
-                if rank is not None:
-                    heapq.heappush(queue, (rank, at, symbols[at], symbols[follower]))
+                pair = symbols[at], symbols[follower]
+                if pair in ranks:
+                    heapq.heappush(queue, (ranks[pair], at, *pair))
 
-        for at in range(size - 1):
-            offer(at)
         while queue:
             _, at, left, right = heapq.heappop(queue)
             follower = after[at]
@@ -88,35 +87,40 @@ class Codec:
             offer(at)
         return [self.ids[s] for s in symbols if s in self.ids]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> array:
         if self.cut_special and any(s in text for s in self.special):
-            ids: list[int] = []
+            ids = array("I")
             for part in self.cut_special(text):
-                ids += [self.special[part]] if part in self.special else self._encode_plain(part)
+                ids += array("I", [self.special[part]]) if part in self.special else self._encode_plain(part)
             return ids
         return self._encode_plain(text)
 
-    def _encode_plain(self, text: str) -> list[int]:
-        # A capital sigma becomes the same letter wherever it stands in its word.
-        text = self.one_space(" ", unicodedata.normalize("NFC", text)).replace("Σ", "σ").lower()
-        ids: list[int] = []
+    def _encode_plain(self, text: str) -> array:
+        # White space only separates words, so it stays as it is.  A capital sigma
+        # becomes the same letter wherever it stands in its word.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         known = self.known
-        for word in self.find_words(text):
-            got = known.get(word)
-            if got is None:
-                got = self.encode_word(word)
-                if len(word) <= MAX_REMEMBERED_CHARS:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = got
-            ids += got
+        return array("I", b"".join([known.get(word) or self._encode_new(word) for word in self.find_words(text)]))
+
+    def _encode_new(self, word: str) -> bytes:
+        ids = array("I", self.encode_word(word)).tobytes()
+        if len(word) <= MAX_REMEMBERED_CHARS:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[word] = ids
         return ids
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The entries of ``ids`` joined by one space, word ends included."""
         return " ".join([self.strings[i] for i in ids if i in self.strings])
 
 
+@lru_cache(maxsize=1)
+def shared_codec(content: str) -> Codec:
+    """The codec of a Python worker, kept from task to task with the words it remembers."""
+    return Codec(content)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, ids, decoded) of every row.
 
@@ -131,13 +135,13 @@ def encode_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", t
         shared = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        codec = shared_codec(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 packed, decoded = [], []
                 for value in part.column(1):
-                    numbers = array("I", codec.encode(value.as_py() or ""))
+                    numbers = codec.encode(value.as_py() or "")
                     decoded.append(codec.decode(numbers))
                     if byteorder == "big":
                         numbers.byteswap()
