@@ -13,7 +13,7 @@ import argparse
 import importlib
 import inspect
 
-JOB_MODULES = ("features", "prepare", "reports", "ingest", "modeling", "streams")
+JOB_MODULES = ("features", "prepare", "reports", "ingest", "modeling", "model_selection", "streams")
 
 
 def _is_job(fn, module) -> bool:

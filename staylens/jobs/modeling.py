@@ -44,15 +44,15 @@ def training_set_from_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/set/rows").select("split", "bin", "label", "features")
 
 
-def example_network(input_dim: int) -> RegressorModel:
+def example_network(input_dim: int, age: int = 0, heart_rate: int = 8) -> RegressorModel:
     """A fixed two-unit network: 2 * relu(age - 60) + 3 * relu(heart rate - 80) + 24.
 
-    Feature 0 is age and feature 8 the first-day mean heart rate; all other
-    input weights are zero.
+    ``age`` and ``heart_rate`` are the places of these features; all other input
+    weights are zero.
     """
     w1 = np.zeros((input_dim, 2), dtype=np.float32)
-    w1[0, 0] = 1.0
-    w1[8, 1] = 1.0
+    w1[age, 0] = 1.0
+    w1[heart_rate, 1] = 1.0
     b1 = np.array([-60.0, -80.0], dtype=np.float32)
     w2 = np.array([[2.0], [3.0]], dtype=np.float32)
     b2 = np.array([24.0], dtype=np.float32)

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.jobs.modeling import example_network
+from staylens.model.regressor import RegressorModel
 from staylens.plans import preset
 from staylens.runtime import fresh_work_path
 from staylens.streaming import summaries as st
+from staylens.streaming.latest import LatestTable
+from staylens.streaming.predictions import stay_predictions_stream as keep_predictions
 
 
 def vitals_first_day_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,3 +45,35 @@ def stay_features_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_work_path(spark, "streams", "stay_features_upsert")
     table = st.stay_features_upsert_stream(spark, base_dir, f"{root}/table", f"{root}/sums", f"{root}/checkpoint")
     return table.current().select(*preset.STAY_FEATURE_COLUMNS)
+
+
+def compact_checked(table: LatestTable, snapshot_path: str) -> LatestTable:
+    """``table`` rewritten with one stored row per key; fails if readers would see other rows.
+
+    The old log stays as it is, so a stopped run is repeated with a new folder.
+    """
+    snapshot = table.compact(snapshot_path)
+    before, after = table.current(), snapshot.current()
+    stored = snapshot.spark.read.parquet(snapshot_path).count()
+    if stored != after.count() or not (before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()):
+        raise RuntimeError("the compacted table differs from its version log")
+    return snapshot
+
+
+def stay_features_upsert_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The merged stay feature table, rewritten without old versions and then kept current as before."""
+    root = fresh_work_path(spark, "streams", "stay_features_upsert_compaction")
+    state = f"{root}/sums", f"{root}/checkpoint"
+    log = st.stay_features_upsert_stream(spark, base_dir, f"{root}/table", *state)
+    compact_checked(log, f"{root}/compacted")
+    table = st.stay_features_upsert_stream(spark, base_dir, f"{root}/compacted", *state)
+    return table.current().select(*preset.STAY_FEATURE_COLUMNS)
+
+
+def stay_predictions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current prediction of a stored network for every stay, from its age and first-day heart rate."""
+    root = fresh_work_path(spark, "streams", "stay_predictions")
+    example_network(2, age=0, heart_rate=1).save(spark, f"{root}/network")
+    table = keep_predictions(spark, base_dir, f"{root}/table", f"{root}/checkpoint",
+                             RegressorModel.load(spark, f"{root}/network"), {"age": 65.0, "avg_heart_rate": 85.0})
+    return table.current().select("icustay_id", "is_open", "readings", "age", "avg_heart_rate", "prediction")
