@@ -56,8 +56,7 @@ class Codec:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")").split if self.special else None
         self.symbols = byte_symbols()
-        # Tokens of known words as packed integers, which Python's garbage collector need not visit.
-        self.known: dict[str, bytes] = {}
+        self.remembered = lru_cache(maxsize=REMEMBERED)(self._packed)
 
     def encode_word(self, word: str) -> list[int]:
         symbols = [self.symbols[b] for b in word.encode("utf-8", "replace")]
@@ -99,16 +98,12 @@ class Codec:
         # White space only separates words, so it stays as it is.  A capital sigma
         # becomes the same letter wherever it stands in its word.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        known = self.known
-        return array("I", b"".join([known.get(word) or self._encode_new(word) for word in self.find_words(text)]))
-
-    def _encode_new(self, word: str) -> bytes:
-        ids = array("I", self.encode_word(word)).tobytes()
-        if len(word) <= MAX_REMEMBERED_CHARS:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[word] = ids
-        return ids
+        short, long = self.remembered, self._packed
+        return array("I", b"".join([
+            short(word) if len(word) <= MAX_REMEMBERED_CHARS else long(word) for word in self.find_words(text)]))
+
+    def _packed(self, word: str) -> bytes:
+        return array("I", self.encode_word(word)).tobytes()
 
     def decode(self, ids: Iterable[int]) -> str:
         """The entries of ``ids`` joined by one space, word ends included."""
