@@ -3,8 +3,8 @@
 Emails, IP addresses, card numbers and phone numbers are found by their format.
 They also seed a search for identifiers of unknown format: the words that stand
 before known identifiers become lexical patterns, patterns and identifiers score
-each other over a few rounds, and patterns that nearly always introduce personal
-data mark the other identifiers that follow them.
+each other until no further pattern is trusted, and patterns that nearly always
+introduce personal data mark the other identifiers that follow them.
 
 Positions count code points from 0; ends are exclusive.
 """
@@ -33,8 +33,8 @@ DISCOVERED = "id"
 # Digest of a text, by which spans found in it are joined back: equal texts hold equal spans.
 KEY = "__text_key"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-# A word, one space, and a token that holds a digit or an at sign.
-_INTRODUCED = r"(?<!\S)(\S++)[\x20\t]([^\s0-9@]*+[0-9@]\S*+)"
+# Groups of digits such as (555) 010-9999, for numbers that are too short without their later groups.
+_GROUPS = r"[0-9]++(?:(?:\)?[\x20.-]\(?|\))[0-9]{2,}+)++"
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -93,16 +93,25 @@ class Discovery:
     ``min_share`` of all it introduces, and an identifier needs ``min_digits``.
     """
 
-    rounds: int = 2
     min_known: int = 5
     min_share: float = 0.8
     min_digits: int = 6
 
 
+def _introduction(min_digits: int) -> str:
+    """A word, one space, and what it introduces: a phone, card or number with its spaces, or one token."""
+    short = rf"(?!(?:[^\s0-9]*+[0-9]){{{min_digits}}})"
+    number = rf"[^\s0-9@]*+(?:{FORMATS['card']}|{short}{_GROUPS}|[0-9@])"
+    return rf"(?<!\S)\S++[\x20\t](?:[^\s0-9@+]*+{FORMATS['phone']}|{number})\S*+"
+
+
 def _introduced(docs: DataFrame, text: str, settings: Discovery) -> DataFrame:
-    """One row for each identifier-like token after a word: text key, pattern, token and place."""
+    """One row for each identifier-like token after a word: text key, pattern, token and place.
+
+    Tokens that hold a valid match of a format are known.
+    """
     hits = docs.where(F.col(text).rlike("[0-9@]")).select(
-        KEY, F.explode(located(F.col(text), _INTRODUCED)).alias("hit"))
+        KEY, F.explode(located(F.col(text), _introduction(settings.min_digits))).alias("hit"))
     before = F.regexp_extract("hit.found", r"\A\S+", 0)
     token = F.regexp_replace("hit.found", r"\A\S+\s", "")
     lead = F.regexp_extract(token, r"\A[^\p{L}\p{N}+]*", 0)
@@ -112,8 +121,8 @@ def _introduced(docs: DataFrame, text: str, settings: Discovery) -> DataFrame:
         KEY, F.lower(F.regexp_replace(before, r"[^\p{L}\p{N}]", "")).alias("pattern"),
         trimmed.alias("token"), start.alias("start"), (start + F.length(trimmed)).alias("end"))
     known = F.lit(False)
-    for kind, form in FORMATS.items():
-        known = known | (F.col("token").rlike(rf"\A(?:{form})\z") & _valid(kind, F.col("token")))
+    for kind in FORMATS:
+        known = known | (F.size(format_spans(F.col("token"), kind)) > 0)
     long_enough = F.length(F.regexp_replace("token", "[^0-9]", "")) >= settings.min_digits
     return rows.withColumn("known", known).where((F.col("pattern") != "") & (F.col("known") | long_enough))
 
@@ -122,21 +131,23 @@ def trusted_patterns(introduced: DataFrame, settings: Discovery) -> DataFrame:
     """Patterns that introduce known identifiers, after scoring both sides in turn.
 
     Each round trusts the patterns whose tokens are mostly known, and then takes
-    the tokens that trusted patterns introduce as known.
+    the tokens that trusted patterns introduce as known.  Known tokens only grow in
+    number, so the rounds end when no pattern is added.
     """
     edges = cut_lineage(introduced.groupBy("pattern", "token").agg(F.max("known").alias("known")))
-    trusted = None
-    for step in range(settings.rounds):
+    n_trusted = 0
+    while True:
         scores = edges.groupBy("pattern").agg(
             F.count_if("known").alias("n_known"), F.count(F.lit(1)).alias("n"))
-        trusted = scores.where((F.col("n_known") >= settings.min_known)
-                               & (F.col("n_known") >= settings.min_share * F.col("n"))).select("pattern")
-        if step + 1 < settings.rounds:
-            learned = edges.join(trusted, "pattern", "left_semi").select("token").distinct()
-            learned = learned.withColumn("learned", F.lit(True))
-            edges = cut_lineage(edges.join(learned, "token", "left").select(
-                "pattern", "token", (F.col("known") | F.coalesce("learned", F.lit(False))).alias("known")))
-    return trusted
+        trusted = cut_lineage(scores.where((F.col("n_known") >= settings.min_known)
+                                           & (F.col("n_known") >= settings.min_share * F.col("n"))).select("pattern"))
+        n_before, n_trusted = n_trusted, trusted.count()
+        if n_trusted == n_before:
+            return trusted
+        learned = edges.join(trusted, "pattern", "left_semi").select("token").distinct()
+        learned = learned.withColumn("learned", F.lit(True))
+        edges = cut_lineage(edges.join(learned, "token", "left").select(
+            "pattern", "token", (F.col("known") | F.coalesce("learned", F.lit(False))).alias("known")))
 
 
 def find_spans(docs: DataFrame, text: str = "text", settings: Discovery = Discovery()) -> DataFrame:

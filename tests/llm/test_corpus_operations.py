@@ -146,6 +146,21 @@ def test_formats_and_discovered_identifiers(spark, docs, rows, empty):
     assert clean[9] == "ask member [ID], please" and clean[10] == "order 88412207" and "[IP] today" in clean[0]
 
 
+def test_spaced_numbers_and_long_chains_reveal_identifiers(spark):
+    # Made up for this test: phones and cards with spaces, and three words linked only by shared identifiers.
+    phones = [f"please call +1 (243) 555-{i:04}, thanks" for i in range(110)]
+    cards = ["charge 4111 1111 1111 1111 now", "charge 5500 0000 0000 0004 now", "charge 4012 8888 8888 1881 now",
+             "charge 6011 0000 0000 0004 now", "charge 4222 2222 2222 2220 now"]
+    chain = [f"{word} AB-{i}-77001" for i in range(20) for word in ("call", "desk")]
+    chain += [f"{word} CD-{i}-77001" for i in range(5) for word in ("desk", "ward")]
+    hidden = ["call QX-8841-2207", "call (243) 555 0199 or", "charge ZZ-100200300", "ward KL-5566-7788", "order 88412207"]
+    texts = phones + cards + chain + hidden
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    clean = [r["text"] for r in pii.redact(rows).orderBy("n").collect()]
+    assert clean[0] == "please call [PHONE], thanks" and clean[110] == "charge [CARD] now"
+    assert clean[-5:] == ["call [ID]", "call ([ID] or", "charge [ID]", "ward [ID]", "order 88412207"]
+
+
 def test_urls_follow_rules_and_learn(spark):
     made = [(i, f"https://{'spam' * 6}{i}.example.{'com/de' if i % 2 else 'org/en'}/{'9' * 20 if i % 2 else 'a'}") for i in range(80)]
     odd = [(80, None), (81, "no-scheme"), (82, "http://A.ORG?x=/"), (83, "http://n.net/" + "9" * 20)]
