@@ -176,6 +176,25 @@ def test_licenses(docs, empty):
     assert got[0]["n_words"] == 0 and got[0]["labels"] == "" and licenses.scan_licenses(empty).count() == 0
 
 
+def test_license_words_decide_between_similar_notices(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation; either version {} of the License, or later.")
+    work = "This work is licensed under "
+    texts = {
+        work + "the GNU General Public License, version 2.": "gpl-2", work + "the GNU General Public License, version 3.": "gpl-3",
+        work + "the GNU General Public License.": "gpl", gnu.format("", 2): "gpl-2", gnu.format("", 3): "gpl-3",
+        gnu.format("Lesser ", "2.1"): "lgpl-2.1", gnu.format("Affero ", 3): "agpl-3",
+        work + "a Creative Commons Attribution 4.0 International License.": "cc-by",
+        work + "a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        work + "a Creative Commons Attribution-ShareAlike License.": "cc-by-sa",
+        work + "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.": "cc-by-nc-sa",
+        "The lesser version 3 of this noncommercial text": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_tokens_equal_the_library(docs, rows, empty):
     from array import array
 
