@@ -2,8 +2,9 @@
 
 Two rules are fixed: a document needs ten words, and at most a fifth of them may
 lie in five-word windows that repeat.  All other limits are upper fences taken
-from mergeable quantile sketches of the documents' own language and source, so a
-source of tables or code is judged against its like.
+from quantile sketches: each source's own, merged with those of all sources of its
+language.  The language weighs twice as much and its sources weigh the same, so
+clean sources get tight fences and a mostly bad one cannot set its own.
 
 NULL texts count as empty, NULL languages and sources form a group of their own,
 and columns named like a result column are replaced.
@@ -15,16 +16,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.joins import sized_broadcast
+from ..runtime import cut_lineage
 from .common import SPACES, WORD, whole_text
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# Measured share -> distance above the upper quartile that is always allowed.
-SLACK = {"symbol_share": 0.1, "line_copy_share": 0.3, "mean_word_chars": 6.0}
-# Interquartile ranges above the upper quartile at which the fence stands.
+SHARES = ("symbol_share", "line_copy_share", "mean_word_chars")
+# What the first two shares are parts of.
+WHOLES = {"symbol_share": ("n_symbols", "word_chars"), "line_copy_share": ("n_dup_lines", "n_lines")}
+# Ranks at which sketches are read to merge them.
+RANKS = [0.05 + i / 10 for i in range(10)]
+# Distances from the lower tenth to the median at which the fence stands above the median.
 SPREADS = 4.0
+# Symbols or copied lines that a document of median size may hold above the fence; shorter ones may hold as many.
+TOLERATED = 2.0
+# Chance spread of a mean word length over one word, as a multiple of the median length.
+WORD_SPREAD = 1.5
 MAX_BROADCAST_GROUPS = 100_000
 
 
@@ -81,6 +90,7 @@ def _with_shares(docs: DataFrame, text: str) -> DataFrame:
         return F.coalesce(F.try_divide(F.col(part).cast("double"), whole.cast("double")), F.lit(0.0))
 
     return counted.withColumns({
+        "n_lines": F.col("__lines.all").cast("long"),
         "symbol_share": share("n_symbols", F.col("word_chars")),
         "line_copy_share": share("n_dup_lines", F.col("__lines.all")),
         "mean_word_chars": share("word_chars", F.col("n_words")),
@@ -88,18 +98,38 @@ def _with_shares(docs: DataFrame, text: str) -> DataFrame:
 
 
 def group_fences(docs: DataFrame, text: str, groups: list[str], accuracy: int = 1000) -> DataFrame:
-    """Upper fence of every share for each group, from quantile sketches.
+    """Median and upper fence of every share, and median sizes, for each group.
 
-    Sketches merge, so a source holding a third of all rows is summed up where
-    its rows lie and only sketches are shuffled.
+    The last of ``groups`` is the source, those before it the language.  Sketches
+    are summed up where the rows lie, so a source holding a third of all rows is
+    not shuffled.
     """
-    keys = [F.col(g).alias(f"__g{i}") for i, g in enumerate(groups)]
+    names = [f"__g{i}" for i in range(len(groups))]
+    keys = [F.col(g).alias(name) for g, name in zip(groups, names)]
     shares = _with_shares(docs.select(*keys, F.col(text).alias("__text")), "__text")
-    made = shares.groupBy(*[f"__g{i}" for i in range(len(groups))]).agg(*[
-        F.percentile_approx(name, [0.25, 0.75], accuracy).alias(name) for name in SLACK])
-    return made.select(*[f"__g{i}" for i in range(len(groups))], *[
-        (F.col(name)[1] + SPREADS * (F.col(name)[1] - F.col(name)[0]) + slack).alias(f"__max_{name}")
-        for name, slack in SLACK.items()])
+    measures = [*SHARES, *[whole for _, whole in WHOLES.values()]]
+    own = cut_lineage(shares.groupBy(*names).agg(*[
+        F.percentile_approx(F.col(m).cast("double"), RANKS, accuracy).alias(m) for m in measures]))
+    points = own.select(*names[:-1], F.inline(F.arrays_zip(*measures)))
+    wide = points.groupBy(*[F.col(name).alias(f"__w{name}") for name in names[:-1]]).agg(*[
+        F.percentile_approx(m, RANKS, accuracy).alias(f"__w_{m}") for m in measures])
+    same = F.lit(True)
+    for name in names[:-1]:
+        same = same & F.col(name).eqNullSafe(F.col(f"__w{name}"))
+    merged = own.join(wide, same).select(*names, *[
+        F.sort_array(F.concat(m, f"__w_{m}", f"__w_{m}")).alias(m) for m in measures])
+    middle, low = 3 * len(RANKS) // 2 - 1, 3 * len(RANKS) // 10
+    return merged.select(*names, *[F.col(m)[middle].alias(f"__mid_{m}") for m in measures], *[
+        (F.col(m)[middle] + SPREADS * (F.col(m)[middle] - F.col(m)[low])).alias(f"__max_{m}") for m in SHARES])
+
+
+def _within_fences() -> Column:
+    within = F.col("mean_word_chars") <= F.col("__max_mean_word_chars") + (
+        WORD_SPREAD * F.col("__mid_mean_word_chars") / F.sqrt(F.greatest("n_words", F.lit(1))))
+    for share, (part, whole) in WHOLES.items():
+        size = F.greatest(F.lit(1.0), F.col(whole) / F.greatest(F.col(f"__mid_{whole}"), F.lit(1.0)))
+        within = within & (F.col(part) <= F.col(f"__max_{share}") * F.col(whole) + TOLERATED * size)
+    return within
 
 
 def judge(docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -118,12 +148,8 @@ def judge(docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang"
     same_group = F.lit(True)
     for i, group in enumerate(groups):
         same_group = same_group & measured[group].eqNullSafe(fences[f"__g{i}"])
-    within = F.lit(True)
-    for name in SLACK:
-        within = within & (F.col(name) <= F.coalesce(F.col(f"__max_{name}"), F.lit(float("inf"))))
-    joined = measured.join(fences, same_group, "left").withColumn("kept", ~F.col("base_failed") & within)
-    return joined.drop("__words", "__lines", *[f"__g{i}" for i in range(len(groups))],
-                       *[f"__max_{name}" for name in SLACK])
+    joined = measured.join(fences, same_group, "left").withColumn("kept", ~F.col("base_failed") & _within_fences())
+    return joined.drop("__words", "__lines", "n_lines", *fences.columns)
 
 
 def keep_good(docs: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:

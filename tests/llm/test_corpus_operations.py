@@ -220,3 +220,16 @@ def test_quality_counts(docs, rows, empty):
             len(words), len(lines) - len(set(lines)), repeat)
         assert got[i]["base_failed"] == (len(words) < 10 or 100 * repeat > 20 * len(words))
     assert quality.keep_good(docs).columns == docs.columns and quality.judge(empty).count() == 0
+
+
+def test_quality_fences_are_tight_and_not_set_by_bad_sources(spark):
+    # Made-up words; junk has symbols strewn in.
+    rng = random.Random(3)
+    def prose(symbols):
+        words = ["".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(100)]
+        return " ".join(words) + " " + "#" * symbols
+    made = [(f"s{i % 5}", prose(0), True) for i in range(200)] + [("s0", prose(30), False), ("s1", prose(2), True)]
+    made += [("hot", prose(100 if i % 5 < 2 else 0), i % 5 >= 2) for i in range(150)]
+    docs = spark.createDataFrame([("en", *row) for row in made], "lang string, source string, text string, good boolean")
+    got = quality.judge(docs).collect()
+    assert len(got) == len(made) and all(r["kept"] == r["good"] for r in got)
