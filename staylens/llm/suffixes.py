@@ -7,7 +7,7 @@ that token, at one place, so a text falls into runs; a run's second token is the
 that its strings cover.
 
 Runs are suffixes of two tokens.  Splitters sampled from the corpus deal them to
-buckets by leading token, and each bucket sorts its suffixes by multikey quicksort.
+buckets by leading token, and each bucket sorts its suffixes by that token and ties by the next.
 Equal neighbours settle most strings at once:
 
 * a leading token that stands alone means that no string of the run repeats;
