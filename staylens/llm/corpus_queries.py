@@ -12,11 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, leaks, licenses, passages, pii, quality, sharding, simhash, suffixes, urls
+from . import bpe, leaks, licenses, passages, phrases, pieces, pii, quality, sharding, simhash, suffixes, urls
 from .common import read, whole_text
 
 SHARDS = 16
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,3 +90,18 @@ def repeated_byte_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     cut = suffixes.drop_repeated_strings(read(spark, base_dir, "documents"), width=200)
     return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in every language."""
+    return phrases.collocations(read(spark, base_dir, "documents"))
+
+
+def piece_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of pieces, and digests of the pieces and the decoded text, of every document."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY)
+    coded = pieces.encode_documents(read(spark, base_dir, "documents"), vocabulary)
+    listed = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
