@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..runtime import ship_package
+from ..runtime import cut_lineage, ship_package
 from .common import LOWER, UPPER, whole_text
 
 # Pieces end at . , ; : ! ? and at line breaks; words end at spaces and tabs.
@@ -142,8 +142,8 @@ def collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10, top:
     NULL texts are empty, a NULL language is ``und``; repeated rows count each time.
     Languages without a phrase have no rows.  Other columns are ignored.
     """
-    counts = phrase_counts(docs, max_words, min_count, text, lang).select(
-        "lang", "words", F.concat_ws(" ", "words").alias("phrase"), "n").persist()
+    counts = cut_lineage(phrase_counts(docs, max_words, min_count, text, lang).select(
+        "lang", "words", F.concat_ws(" ", "words").alias("phrase"), "n"))
     found = counts.where(F.size("words") >= 2).select("lang", "words", "phrase", F.col("n").alias("a"))
     parts = F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda k: F.struct(
         k.alias("k"), F.concat_ws(" ", F.slice("words", F.lit(1), k)).alias("first"),
