@@ -2,7 +2,7 @@
 
 # Hospital stays with what is known at the desk: no ids, one row per admission.
 HOSPITAL_STAYS_SQL = """
-SELECT CAST(ROUND(CAST(TIMESTAMPDIFF(SECOND, adm.admittime, adm.dischtime) AS DECIMAL(20, 0)) / 3600, 2) AS DOUBLE)
+SELECT CAST(ROUND(CAST(CAST(adm.dischtime - adm.admittime AS BIGINT) AS DECIMAL(20, 0)) / 3600, 2) AS DOUBLE)
            AS hospital_hours,
        YEAR(adm.admittime) - YEAR(person.dob) AS age,
        codes.code_rows,

@@ -16,7 +16,7 @@ anchor time.  Two physical strategies, chosen from measured sizes:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
@@ -148,27 +148,32 @@ def interval_join(
         joined = e.join(small, (e[key] == small[key]) & window_condition(e, small), "inner")
         return joined.select(*[e[c] for c in events.columns], *[small[c] for c in anchor_cols])
 
-    spark = events.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = hot_key_buckets or max(2, partitions)
-    hot = F.broadcast(hot_keys(e, key, partitions).withColumn("_hot", F.lit(True)))
-    salt_source = F.xxhash64(*[F.col(c) for c in events.columns])
-    e2 = (
-        e.join(hot, key, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(salt_source, F.lit(buckets))).otherwise(F.lit(0)))
-        .drop("_hot")
-    )
-    a2 = (
-        a.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-            ),
-        )
-        .drop("_hot")
-    )
-    joined = e2.join(
-        a2, (e2[key] == a2[key]) & (e2["_salt"] == a2["_salt"]) & window_condition(e2, a2), "inner"
-    )
-    return joined.select(*[e2[c] for c in events.columns], *[a2[c] for c in anchor_cols])
+    return split_join(e, a, key, hot_keys(e, key, shuffle_partitions(events)), buckets=hot_key_buckets,
+                      condition=window_condition)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def split_join(events: DataFrame, anchors: DataFrame, key: str, hot: DataFrame | None, *, how: str = "inner",
+               buckets: int | None = None, condition: Callable[[DataFrame, DataFrame], Column] | None = None) -> DataFrame:
+    """Shuffle join on ``key`` whose largest keys are each joined by many tasks.
+
+    Events whose key is in ``hot`` (see :func:`hot_keys`) or NULL are dealt to
+    ``buckets`` sub-keys by a hash of their own columns, and the anchors of hot keys
+    are repeated for every sub-key.  ``how`` is ``inner`` or ``left``; ``events`` may be
+    a stream.  Keeps every event column and every anchor column except the key.
+    """
+    # Several sub-keys for each task even out how their hashes fall.
+    buckets = buckets or 4 * shuffle_partitions(events)
+    known = hot if hot is not None else events.sparkSession.createDataFrame([], anchors.select(key).schema)
+    known = F.broadcast(known.withColumn("_hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(buckets))
+    e = events.join(known, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), spread).otherwise(F.lit(0))).drop("_hot")
+    every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    a = anchors.join(known, key, "left").withColumn("_salt", F.explode(every)).drop("_hot")
+    matches = (e[key] == a[key]) & (e["_salt"] == a["_salt"])
+    joined = e.join(a, matches & condition(e, a) if condition else matches, how)
+    return joined.select(*[e[c] for c in events.columns], *[a[c] for c in anchors.columns if c != key])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,7 +69,7 @@ def label_outcome(label: str = preset.LABEL, max_label: float | None = preset.LA
     return out.otherwise(F.lit("kept"))
 
 
-def numeric_feature_columns(df: DataFrame, excluded: Sequence[str] = preset.EXCLUDED_FROM_FEATURES) -> list[str]:
+def numeric_feature_columns(df: DataFrame, excluded: Collection[str] = preset.EXCLUDED_FROM_FEATURES) -> list[str]:
     """Numeric (non-boolean) columns other than ids, times and the label, in order."""
     return [
         f.name for f in df.schema.fields
@@ -77,7 +77,7 @@ def numeric_feature_columns(df: DataFrame, excluded: Sequence[str] = preset.EXCL
     ]
 
 
-def category_feature_columns(df: DataFrame, excluded: Sequence[str] = preset.EXCLUDED_FROM_FEATURES) -> list[str]:
+def category_feature_columns(df: DataFrame, excluded: Collection[str] = preset.EXCLUDED_FROM_FEATURES) -> list[str]:
     """String columns other than the excluded ones, in order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in excluded]
 
@@ -258,6 +258,8 @@ class Preprocessor:
     numeric_fill: str = "median"
     one_hot: bool = False
     approximate_median: bool = False
+    # Columns that tell rows apart; like the label, they are never model inputs.
+    ids: Sequence[str] = ()
 
     def fit(self, df: DataFrame) -> PreprocessModel:
         if self.numeric_fill not in FILL_METHODS:
@@ -265,8 +267,9 @@ class Preprocessor:
         require_column(df, self.label)
         parse_cap(self.max_label)
         kept = label_filter(df, self.label, self.max_label)
-        numeric = numeric_feature_columns(kept)
-        categories = category_feature_columns(kept)
+        excluded = {*preset.EXCLUDED_FROM_FEATURES, self.label, *self.ids}
+        numeric = numeric_feature_columns(kept, excluded)
+        categories = category_feature_columns(kept, excluded)
         stats = fill_statistics(kept, numeric, self.numeric_fill, approximate=self.approximate_median).collect()
         fills = {r["column_name"]: r["fill_value"] for r in stats}
         model = PreprocessModel(self.label, self.max_label, numeric, categories, fills, self.numeric_fill)

@@ -62,7 +62,8 @@ def prepare_training_set(
     apart by a digest of all their values; equal rows are separate rows.
     """
     require_column(features, label)
-    model = Preprocessor(label=label, max_label=max_label, numeric_fill=numeric_fill, one_hot=True).fit(features)
+    model = Preprocessor(label=label, max_label=max_label, numeric_fill=numeric_fill, one_hot=True,
+                         ids=[id_col] if id_col else []).fit(features)
     key = id_col or "_row_digest"
     if id_col is None:
         features = features.withColumn(key, F.sha2(F.to_json(F.struct(*features.columns)), 256))

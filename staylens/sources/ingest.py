@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, sized_broadcast
+from staylens.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, hot_keys, shuffle_partitions, sized_broadcast, split_join
 from staylens.sources.schemas import SCHEMAS
 
 
@@ -29,13 +29,17 @@ def route_by_stay(chart: DataFrame, icustays: DataFrame, *, broadcast_max_rows:
 
     One left join against the distinct stay ids tags every row, so both
     outputs come from a single pass (and a single deduplication shuffle)
-    over the charted rows; no row is dropped or repeated.
+    over the charted rows; no row is dropped or repeated.  With too many stays to
+    broadcast, the rows of one long stay, and those without a stay, are still
+    shared out among many tasks.
     """
     stays = icustays.select("icustay_id").where(F.col("icustay_id").isNotNull()).distinct()
     stays = stays.withColumn("_known", F.lit(True))
     small = sized_broadcast(stays, broadcast_max_rows)
-    stays = small if small is not None else stays
-    tagged = chart.join(stays, "icustay_id", "left")
+    if small is not None:
+        tagged = chart.join(small, "icustay_id", "left")
+    else:
+        tagged = split_join(chart, stays, "icustay_id", hot_keys(chart, "icustay_id", shuffle_partitions(chart)), how="left")
     table = F.when(F.col("_known"), F.lit("clean")).otherwise(F.lit("quarantine"))
     return tagged.select(*chart.columns, table.alias("table"))
 

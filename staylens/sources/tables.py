@@ -43,6 +43,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_present(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """The rows of a table that have arrived so far; None while its folder is missing or empty."""
+    try:
+        return read_table(spark, base_dir, name)
+    except AnalysisException as error:
+        # Without files there is no schema yet.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class Tables:
     """Lazy access to the warehouse tables of one folder: ``Tables(spark, d).icustays``."""
 
@@ -82,13 +93,7 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
     """
     import os
 
-    try:
-        check_stored_schema(spark, base_dir, name)
-    except AnalysisException as error:
-        # An empty or missing folder has no schema yet; its files are still to come.
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-
+    read_present(spark, base_dir, name)
     path = table_path(base_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

@@ -11,7 +11,7 @@ from staylens.functions.expressions import nan_to_null
 from staylens.model.regressor import RegressorModel
 from staylens.plans import features as feat
 from staylens.plans import preset
-from staylens.sources.tables import read_stream, read_table
+from staylens.sources.tables import read_present, read_stream, read_table
 from staylens.streaming.latest import LatestTable
 from staylens.streaming.summaries import run_to_end, windowed_stream_rows
 
@@ -31,7 +31,7 @@ def stay_predictions_stream(
         "icustay_id", F.col("outtime").isNull().alias("is_open"), F.col("age").cast("long").alias("age"))
     events = read_stream(spark, base_dir, "chartevents", max_files_per_trigger)
     rows = windowed_stream_rows(events.select("icustay_id", "itemid", "charttime", "valuenum"), icu, "icustay_id",
-                                "intime", preset.FIRST_DAY_HOURS)
+                                "intime", preset.FIRST_DAY_HOURS, backlog=lambda: read_present(spark, base_dir, "chartevents"))
     heart_rate = F.when(F.col("itemid").isin(list(preset.VITAL_ITEMS["avg_heart_rate"])), F.col("valuenum"))
     summary = rows.groupBy("icustay_id").agg(
         F.count(F.lit(1)).alias("readings"), F.avg(heart_rate).alias("avg_heart_rate"))

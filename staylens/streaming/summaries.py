@@ -11,16 +11,18 @@ losing or double-counting rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, seconds_interval, sized_broadcast
+from staylens.operators.joins import (
+    DEFAULT_BROADCAST_MAX_ROWS, hot_keys, seconds_interval, shuffle_partitions, sized_broadcast, split_join,
+)
 from staylens.plans import features as feat
 from staylens.plans import preset
 from staylens.runtime import cut_lineage
-from staylens.sources.tables import read_stream, read_table
+from staylens.sources.tables import read_present, read_stream, read_table
 from staylens.streaming.latest import LatestTable
 
 HOUR = 3600
@@ -28,21 +30,24 @@ HOUR = 3600
 BATCH_STEP = 1_000_000
 
 
-def _anchor(static: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast the static side when a bounded count proves it small; otherwise
-    each micro-batch joins it by a shuffle on the key."""
-    small = sized_broadcast(static, broadcast_max_rows)
-    return small if small is not None else static
-
-
 def windowed_stream_rows(
     events: DataFrame, anchors: DataFrame, key: str, anchor_time: str, hours: float,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, backlog: Callable[[], DataFrame | None] = lambda: None,
 ) -> DataFrame:
-    """Valued stream rows within ``[anchor, anchor + hours]`` of their static anchor."""
-    a = _anchor(anchors.select(key, anchor_time).where(F.col(key).isNotNull()), broadcast_max_rows)
+    """Valued stream rows within ``[anchor, anchor + hours]`` of their static anchor.
+
+    The anchors are broadcast when a bounded count proves them few.  Otherwise every
+    micro-batch joins them by a shuffle, in which keys that own much of the ``backlog``
+    (the rows that wait when the stream starts, and make its largest batches) are split.
+    """
+    a = anchors.select(key, anchor_time).where(F.col(key).isNotNull())
     ev = events.where(F.col("valuenum").isNotNull() & F.col(key).isNotNull())
-    joined = ev.join(a, key, "inner")
+    small = sized_broadcast(a, broadcast_max_rows)
+    if small is not None:
+        joined = ev.join(small, key, "inner")
+    else:
+        waiting = backlog()
+        joined = split_join(ev, a, key, None if waiting is None else hot_keys(waiting, key, shuffle_partitions(a)))
     return joined.where(
         (F.col("charttime") >= F.col(anchor_time))
         & (F.col("charttime") <= F.col(anchor_time) + seconds_interval(int(hours * HOUR)))
@@ -79,17 +84,18 @@ def first_day_summary_stream(
     """Keep the first-day vitals (``kind='vitals'``) or labs (``kind='labs'``)
     summary current in a :class:`LatestTable` at ``target``."""
     if kind == "vitals":
-        events = read_stream(spark, base_dir, "chartevents", max_files_per_trigger)
+        source = "chartevents"
         anchors, key, anchor_time = read_table(spark, base_dir, "icustays"), "icustay_id", "intime"
         items, count_name = preset.VITAL_ITEMS, "vitals_count_24h"
     elif kind == "labs":
-        events = read_stream(spark, base_dir, "labevents", max_files_per_trigger)
+        source = "labevents"
         anchors, key, anchor_time = read_table(spark, base_dir, "admissions"), "hadm_id", "admittime"
         items, count_name = preset.LAB_ITEMS, "lab_count_24h"
     else:
         raise ValueError(f"unknown summary kind {kind!r}")
+    events = read_stream(spark, base_dir, source, max_files_per_trigger)
     rows = windowed_stream_rows(events.select(key, "itemid", "charttime", "valuenum"), anchors, key, anchor_time,
-                                preset.FIRST_DAY_HOURS, broadcast_max_rows)
+                                preset.FIRST_DAY_HOURS, broadcast_max_rows, lambda: read_present(spark, base_dir, source))
     aggs = [F.avg(F.when(F.col("itemid").isin(list(ids)), F.col("valuenum"))).alias(n) for n, ids in items.items()]
     summary = rows.groupBy(key).agg(*aggs, F.count(F.lit(1)).alias(count_name))
     table = LatestTable(spark, target, [key])
@@ -158,10 +164,12 @@ def stay_features_upsert_stream(
     adm = read_table(spark, base_dir, "admissions")
     chart = windowed_stream_rows(read_stream(spark, base_dir, "chartevents", max_files_per_trigger)
                                  .select("icustay_id", "itemid", "charttime", "valuenum"),
-                                 icu, "icustay_id", "intime", preset.FIRST_DAY_HOURS)
+                                 icu, "icustay_id", "intime", preset.FIRST_DAY_HOURS,
+                                 backlog=lambda: read_present(spark, base_dir, "chartevents"))
     labs = windowed_stream_rows(read_stream(spark, base_dir, "labevents", max_files_per_trigger)
                                 .select("hadm_id", "itemid", "charttime", "valuenum"),
-                                adm, "hadm_id", "admittime", preset.FIRST_DAY_HOURS)
+                                adm, "hadm_id", "admittime", preset.FIRST_DAY_HOURS,
+                                backlog=lambda: read_present(spark, base_dir, "labevents"))
     v_rows = chart.select(F.lit("v").alias("kind"), F.col("icustay_id").alias("key"),
                           _group_label(preset.VITAL_ITEMS).alias("grp"), "valuenum")
     l_rows = labs.select(F.lit("l").alias("kind"), F.col("hadm_id").alias("key"),

@@ -92,6 +92,15 @@ def test_stay_features_hand_case(tables):
         assert all(same(a, b) for a, b in zip(got[stay], values)), (stay, got[stay], values)
 
 
+def test_categories_are_copied_as_stored(tables):
+    out = feat.demographics(tables["patients"], tables["admissions"])
+    columns = ["hadm_id", "subject_id", "age", "is_male", "ethnicity", "admission_type", "insurance", "marital_status"]
+    assert {tuple(r[c] for c in columns) for r in out.collect()} == {
+        (10, 1, 50, 1, "WHITE", "EMERGENCY", "Medicare", "MARRIED"),
+        (20, 2, 300, 0, "UNKNOWN", "ELECTIVE", "Private", None),
+        (30, 3, 40, 0, "ASIAN", "URGENT", "Medicaid", "SINGLE")}
+
+
 def test_first_day_counts(tables):
     labs = {r["hadm_id"]: r["lab_count_24h"] for r in feat.lab_summary(tables["labevents"], tables["admissions"]).collect()}
     assert labs == {10: 3, 20: 1}

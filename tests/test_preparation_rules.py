@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.jobs import modeling
+from staylens.jobs.spark_sql import HOSPITAL_STAYS_SQL
 from staylens.model.regressor import FitConfig, fit
 from staylens.operators.aggregates import exact_quantiles
 from staylens.plans.prepare import indicator_names
 from staylens.plans.split import bin_column, decile_probabilities, merge_repeats, stratum_quotas
+from staylens.plans.training import prepare_training_set
 from staylens.sources.schemas import SCHEMAS
-from staylens.sources.tables import read_stream, read_table
+from staylens.sources.tables import read_stream, read_table, sql_source
 
 
 @pytest.mark.parametrize("in_memory", [0, 1000])
@@ -77,3 +79,22 @@ def test_only_listed_items_are_joined(spark, data_root):
     assert plan.count("itemid") and "220045" in plan and "50983" in plan
     filters = [line for line in plan.splitlines() if "Filter" in line and "itemid" in line]
     assert len(filters) >= 2
+
+
+def test_the_callers_label_and_id_are_no_inputs(spark):
+    rows = spark.createDataFrame([(i, 10.0 + i, i % 3, "ab"[i % 2]) for i in range(40)], "visit long, hours double, age int, kind string")
+    made = prepare_training_set(rows, id_col="visit", label="hours", max_label=None)
+    assert made.feature_names == ["age", "kind_a", "kind_b"]
+    made = prepare_training_set(rows.drop("visit"), id_col=None, label="hours", max_label=None)
+    assert made.feature_names == ["age", "kind_a", "kind_b"]
+
+
+def test_hospital_hours_do_not_depend_on_the_time_zone(spark, data_root):
+    def hours(zone):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            return sorted(r[0] or 0 for r in sql_source(spark, os.path.join(data_root, "sf0.1"), HOSPITAL_STAYS_SQL).select("hospital_hours").collect())
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+    assert hours("UTC") == hours("America/New_York")
