@@ -24,9 +24,10 @@ def _rmse(prediction: Column, label: Column) -> Column:
     return F.sqrt(F.avg((prediction - label.cast("double")) ** 2))
 
 
-def regressor_fit_sharded(spark: SparkSession, base_dir: str, shard_counts: tuple[int, ...] = (3, 100)) -> DataFrame:
+def regressor_fit_sharded(spark: SparkSession, base_dir: str, averages: dict[int, int] = {3: 1, 100: 2}) -> DataFrame:
     """Predictions of networks fitted over few and over many shards of the same rows.
 
+    ``averages`` holds, for each number of shards, how often an epoch averages them.
     Every network is fitted twice and both must predict the same.  With enough
     training rows, its validation error may exceed that of the mean label by 5 %,
     or by 25 % where a shard has fewer than 200 rows.
@@ -34,8 +35,8 @@ def regressor_fit_sharded(spark: SparkSession, base_dir: str, shard_counts: tupl
     ts = training_set(spark, base_dir)
     n_train, mean = ts.train().agg(F.count(F.lit(1)), F.avg(F.col("label").cast("double"))).first()
     keep, parts = ["icustay_id", "split", "label"], []
-    for shards in shard_counts:
-        config = FitConfig(epochs=EPOCHS, seed=SEED, shards=shards)
+    for shards, times in averages.items():
+        config = FitConfig(epochs=EPOCHS, seed=SEED, shards=shards, averages_per_epoch=times)
         first, again = (fit(ts.train(), config, feature_names=ts.feature_names).model for _ in range(2))
         if first.theta.tobytes() != again.theta.tobytes():
             raise RuntimeError(f"two fits over {shards} shards differ")

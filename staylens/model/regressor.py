@@ -8,8 +8,8 @@ Fitting (local steps with periodic averaging):
 2. Every epoch the driver broadcasts the parameters and AdamW moments.  A
    ``mapInArrow`` task streams each shard in that epoch's seeded order through
    mini-batch AdamW steps (dropout on), starting from the broadcast state.
-3. The per-shard states are averaged, weighted by row count.  With one shard
-   this is ordinary sequential mini-batch training.
+3. The per-shard states are averaged, weighted by row count, once or several
+   times an epoch.  With one shard this is ordinary sequential mini-batch training.
 4. Validation rows are scored with the end-of-epoch weights (dropout off)
    and the losses are aggregated by Spark.
 
@@ -27,7 +27,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,8 +149,11 @@ class FitConfig:
     loss: str | None = "mse"
     batch_size: int = 64
     seed: int = 42
-    # Parts of the training rows fitted side by side and averaged after every epoch.
+    # Parts of the training rows fitted side by side and then averaged.
     shards: int = 2
+    # Times that shards are averaged in every epoch, each after an equal part of its rows.  Many small
+    # shards take few steps between two averages, so more averages keep them learning.
+    averages_per_epoch: int = 1
     early_stopping_patience: int | None = None
 
 
@@ -245,6 +248,8 @@ def fit(
     shards = config.shards
     if shards < 1:
         raise ValueError("shards must be at least 1")
+    if config.averages_per_epoch < 1:
+        raise ValueError("shards must be averaged at least once an epoch")
     shard = F.pmod(F.xxhash64(F.lit(config.seed), F.col(id_col)), F.lit(shards)).cast("int")
     base = cut_lineage(base.withColumn("shard", shard).repartitionById(shards, F.col("shard")))
     val_rows = cut_lineage(val.select(id_col, "features", "label")) if val is not None else None
@@ -266,66 +271,72 @@ def fit(
     size = arch.size
 
     for epoch in range(1, config.epochs + 1):
-        bc = spark.sparkContext.broadcast((theta, m, v, step))
-        cfg = (arch, loss, config.dropout, config.batch_size, config.lr, config.weight_decay, config.seed, epoch)
-
-        def run_partition(batches, bc=bc, cfg=cfg):
-            arch_, loss_, dropout, bsize, lr, wd, seed, ep = cfg
-            theta0, m0, v0, step0 = bc.value
-            state = None
-
-            def finish(st):
-                if st["px"]:
-                    take(st, sum(len(p) for p in st["py"]))
-                state = np.concatenate([st["theta"], st["m"], st["v"]]).astype(np.float32)
-                blocks = [state[i:i + STATE_BLOCK].tobytes() for i in range(0, len(state), STATE_BLOCK)]
-                k = len(blocks)
-                return pa.RecordBatch.from_arrays(
-                    [pa.array([st["shard"]] * k, pa.int32()), pa.array([st["rows"]] * k, pa.int64()),
-                     pa.array([st["steps"]] * k, pa.int64()), pa.array([st["loss_sum"]] * k, pa.float64()),
-                     pa.array(range(k), pa.int32()), pa.array(blocks, pa.binary())],
-                    names=["shard", "rows", "steps", "loss_sum", "block", "state"],
-                )
-
-            def take(st, k):
-                xs = np.concatenate(st["px"])
-                ys = np.concatenate(st["py"])
-                xb, yb = xs[:k], ys[:k]
-                st["px"], st["py"] = ([xs[k:]], [ys[k:]]) if k < len(xs) else ([], [])
-                st["steps"] += 1
-                l, g = train_step_gradient(arch_, st["theta"], xb, yb, loss_, dropout, st["rng"])
-                adamw_update(st["theta"], st["m"], st["v"], g, step0 + st["steps"], lr, wd)
-                st["loss_sum"] += l * len(yb)
-                st["rows"] += len(yb)
-
-            for rb in batches:
-                if rb.num_rows == 0:
-                    continue
-                sh = rb.column("shard").to_numpy(zero_copy_only=False)
-                x = feature_matrix(rb.column("features"), arch_.input_dim)
-                y = rb.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-                cuts = [0, *list(np.nonzero(sh[1:] != sh[:-1])[0] + 1), len(sh)]
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    s = int(sh[a])
-                    if state is None or state["shard"] != s:
-                        if state is not None:
-                            yield finish(state)
-                        state = {"shard": s, "theta": theta0.copy(), "m": m0.copy(), "v": v0.copy(),
-                                 "rng": np.random.default_rng([seed, ep, s]), "steps": 0, "rows": 0,
-                                 "loss_sum": 0.0, "px": [], "py": []}
-                    state["px"].append(x[a:b])
-                    state["py"].append(y[a:b])
-                    while sum(len(p) for p in state["py"]) >= bsize:
-                        take(state, bsize)
-            if state is not None:
-                yield finish(state)
-
-        ordered = base.withColumn("_order", hash_order(config.seed, F.lit(epoch), F.col(id_col))).sortWithinPartitions(
-            "shard", "_order", id_col
-        ).select("shard", "features", "label")
-        results = ordered.mapInArrow(run_partition, out_schema)
-        theta, m, v, step, train_loss = _merge(results, size, step)
-        bc.unpersist()
+        loss_sum, seen = 0.0, 0
+        order = hash_order(config.seed, F.lit(epoch), F.col(id_col))
+        for part in range(config.averages_per_epoch):
+            bc = spark.sparkContext.broadcast((theta, m, v, step))
+            cfg = (arch, loss, config.dropout, config.batch_size, config.lr, config.weight_decay,
+                   (config.seed, epoch), (part,) if part else ())
+
+            def run_partition(batches, bc=bc, cfg=cfg):
+                arch_, loss_, dropout, bsize, lr, wd, seed, turn = cfg
+                theta0, m0, v0, step0 = bc.value
+                state = None
+
+                def finish(st):
+                    if st["px"]:
+                        take(st, sum(len(p) for p in st["py"]))
+                    state = np.concatenate([st["theta"], st["m"], st["v"]]).astype(np.float32)
+                    blocks = [state[i:i + STATE_BLOCK].tobytes() for i in range(0, len(state), STATE_BLOCK)]
+                    k = len(blocks)
+                    return pa.RecordBatch.from_arrays(
+                        [pa.array([st["shard"]] * k, pa.int32()), pa.array([st["rows"]] * k, pa.int64()),
+                         pa.array([st["steps"]] * k, pa.int64()), pa.array([st["loss_sum"]] * k, pa.float64()),
+                         pa.array(range(k), pa.int32()), pa.array(blocks, pa.binary())],
+                        names=["shard", "rows", "steps", "loss_sum", "block", "state"],
+                    )
+
+                def take(st, k):
+                    xs = np.concatenate(st["px"])
+                    ys = np.concatenate(st["py"])
+                    xb, yb = xs[:k], ys[:k]
+                    st["px"], st["py"] = ([xs[k:]], [ys[k:]]) if k < len(xs) else ([], [])
+                    st["steps"] += 1
+                    l, g = train_step_gradient(arch_, st["theta"], xb, yb, loss_, dropout, st["rng"])
+                    adamw_update(st["theta"], st["m"], st["v"], g, step0 + st["steps"], lr, wd)
+                    st["loss_sum"] += l * len(yb)
+                    st["rows"] += len(yb)
+
+                for rb in batches:
+                    if rb.num_rows == 0:
+                        continue
+                    sh = rb.column("shard").to_numpy(zero_copy_only=False)
+                    x = feature_matrix(rb.column("features"), arch_.input_dim)
+                    y = rb.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
+                    cuts = [0, *list(np.nonzero(sh[1:] != sh[:-1])[0] + 1), len(sh)]
+                    for a, b in zip(cuts[:-1], cuts[1:]):
+                        s = int(sh[a])
+                        if state is None or state["shard"] != s:
+                            if state is not None:
+                                yield finish(state)
+                            state = {"shard": s, "theta": theta0.copy(), "m": m0.copy(), "v": v0.copy(),
+                                     "rng": np.random.default_rng([*seed, s, *turn]), "steps": 0, "rows": 0,
+                                     "loss_sum": 0.0, "px": [], "py": []}
+                        state["px"].append(x[a:b])
+                        state["py"].append(y[a:b])
+                        while sum(len(p) for p in state["py"]) >= bsize:
+                            take(state, bsize)
+                if state is not None:
+                    yield finish(state)
+
+            ordered = base.withColumn("_order", order).where(_in_part(F.col("_order"), part, config.averages_per_epoch))
+            ordered = ordered.sortWithinPartitions("shard", "_order", id_col).select("shard", "features", "label")
+            merged = _merge(ordered.mapInArrow(run_partition, out_schema), size, step)
+            bc.unpersist()
+            if merged is not None:
+                theta, m, v, step, part_loss, rows = merged
+                loss_sum, seen = loss_sum + part_loss, seen + rows
+        train_loss = loss_sum / seen
 
         record = {"epoch": epoch, "train_loss": train_loss, "val_loss": None, "val_rmse": None}
         if val_rows is not None:
@@ -349,6 +360,12 @@ def fit(
     return FitResult(RegressorModel(arch, final, list(feature_names)), history, best_epoch)
 
 
+def _in_part(order: Column, part: int, parts: int) -> Column:
+    """Whether a digest lies in the ``part``-th of ``parts`` equal ranges."""
+    place = F.conv(F.substring(order, 1, 8), 16, 10).cast("long") * parts
+    return F.shiftright(place, 32) == part if parts > 1 else F.lit(True)
+
+
 def _average(states: pa.Table) -> pa.Table:
     """One block of all shards' states, averaged by rows in shard order."""
     order = np.argsort(states["shard"].to_numpy())
@@ -365,14 +382,16 @@ def _average(states: pa.Table) -> pa.Table:
 
 
 def _merge(results: DataFrame, size: int, step: int):
-    """Row-weighted average of the shard states; returns (theta, m, v, step, train_loss).
+    """Row-weighted average of the shard states; returns (theta, m, v, step, loss sum, rows), or None without rows.
 
     Executors average the states block by block, always in shard order, so the
     result depends on neither the number of shards per task nor their arrival.
     """
     merged = results.groupBy("block").applyInArrow(
         lambda states: _average(states), "block int, rows long, steps long, loss_sum double, state binary").collect()
+    if not merged:
+        return None
     blocks = sorted(merged, key=lambda r: r["block"])
     avg = np.concatenate([np.frombuffer(r["state"], np.float32) for r in blocks])
     theta, m, v = avg[:size].copy(), avg[size:2 * size].copy(), avg[2 * size:].copy()
-    return theta, m, v, step + blocks[0]["steps"], blocks[0]["loss_sum"] / blocks[0]["rows"]
+    return theta, m, v, step + blocks[0]["steps"], blocks[0]["loss_sum"], blocks[0]["rows"]

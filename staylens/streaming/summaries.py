@@ -150,7 +150,7 @@ def _pivot_means(summaries: DataFrame, kind: str, key: str, item_sets: Mapping[s
 
 def stay_features_upsert_stream(
     spark: SparkSession, base_dir: str, target: str, summaries_path: str, checkpoint: str, *,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None, buckets: int = 16,
 ) -> LatestTable:
     """Keep the stay feature table current as charted and lab rows arrive.
 
@@ -158,7 +158,8 @@ def stay_features_upsert_stream(
     (kind, key, item group), so micro-batches are applied one after the other.
     Each batch stores the changed sums, then rebuilds the feature rows of just
     the affected stays (by ``icustay_id`` for vitals, by ``hadm_id`` for labs)
-    and merges them into the target by ``icustay_id``.
+    and merges them into the target by ``icustay_id``.  Both tables are stored in
+    ``buckets`` by key, of which a batch reads only those it touches.
     """
     icu = read_table(spark, base_dir, "icustays")
     adm = read_table(spark, base_dir, "admissions")
@@ -179,8 +180,8 @@ def stay_features_upsert_stream(
     )
 
     base = _static_stay_base(spark, base_dir).persist()
-    sum_table = LatestTable(spark, summaries_path, ["kind", "key", "grp"])
-    feature_table = LatestTable(spark, target, ["icustay_id"])
+    sum_table = LatestTable(spark, summaries_path, ["kind", "key", "grp"], bucket_by=["kind", "key"], buckets=buckets)
+    feature_table = LatestTable(spark, target, ["icustay_id"], buckets=buckets)
     columns = list(preset.STAY_FEATURE_COLUMNS)
 
     def rows_for(stays: DataFrame) -> DataFrame:

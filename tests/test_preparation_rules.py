@@ -98,3 +98,18 @@ def test_hospital_hours_do_not_depend_on_the_time_zone(spark, data_root):
             spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     assert hours("UTC") == hours("America/New_York")
+
+
+def test_averaging_more_often_helps_many_small_shards(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 3))
+    data = [(i, [float(v) for v in x[i]], float(4 * x[i, 0] + 5)) for i in range(600)]
+    rows = spark.createDataFrame(data, "icustay_id bigint, features array<float>, label float")
+
+    def error(times):
+        config = FitConfig(hidden_dims=(16,), dropout=0.0, epochs=5, lr=0.02, shards=40, averages_per_epoch=times)
+        result = fit(rows, config)
+        assert all(np.isfinite(h["train_loss"]) for h in result.history)
+        return result.model.predict(rows, ["label"]).agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
+
+    assert error(4) < 0.7 * error(1)
