@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from staylens.jobs.features import build_stay_features
 from staylens.plans import preset
+from staylens.plans.levels import numbered_levels, sparse_features
 from staylens.plans.prepare import (
     Preprocessor,
     fill_statistics,
     label_filter,
-    learn_vocabulary,
     numeric_feature_columns,
 )
 from staylens.plans.split import (
@@ -23,6 +23,7 @@ from staylens.plans.split import (
 )
 from staylens.plans.training import prepare_training_set
 from staylens.runtime import cut_lineage, fresh_work_path
+from staylens.sources.tables import read_table
 
 VAL_SIZE = 0.3
 SEED = 42
@@ -81,12 +82,24 @@ def category_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every observed category level, its indicator name, position and row count."""
     features = materialized_features(spark, base_dir)
     model = Preprocessor().fit(features)
-    filled = model.filled(features)
-    vocab = learn_vocabulary(filled, model.category_columns, len(model.numeric_columns))
-    return spark.createDataFrame(
-        [(v.column_name, v.level, v.feature_index, v.indicator_name, v.row_count) for v in vocab],
-        "column_name string, level string, feature_index int, indicator_name string, row_count bigint",
-    )
+    levels = numbered_levels(model.filled(features), model.category_columns, len(model.numeric_columns))
+    return levels.select("column_name", "level", F.col("feature_index").cast("int").alias("feature_index"),
+                         "indicator_name", "row_count")
+
+
+def sparse_stay_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sparse model inputs of every preprocessed stay, the free-text diagnosis of its admission among them.
+
+    There are about as many diagnosis texts as admissions, so indicator columns would be as wide as the table is long.
+    """
+    told = read_table(spark, base_dir, "admissions").select("hadm_id", F.trim(F.lower("diagnosis")).alias("diagnosis"))
+    features = cut_lineage(materialized_features(spark, base_dir).join(told, "hadm_id", "left"))
+    model = Preprocessor().fit(features)
+    filled = cut_lineage(model.filled(features))
+    levels = numbered_levels(filled, model.category_columns, len(model.numeric_columns))
+    levels.write.parquet(fresh_work_path(spark, "sparse_stay_features", "levels"))
+    rows = sparse_features(filled, model.numeric_columns, model.category_columns, levels, ["icustay_id", preset.LABEL])
+    return rows.select("icustay_id", "indices", "values", F.col(preset.LABEL).cast("float").alias("label"))
 
 
 def feature_names(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.runtime import cut_lineage
+
 
 def hash_order(seed: int | str, *parts: Column) -> Column:
     """MD5 hex digest of ``'seed:part1:part2...'``: a seeded, stable sort key."""
@@ -51,3 +53,19 @@ def exact_positions(
     return ranked.withColumn(
         position_col, (F.col("_offset") + F.row_number().over(within) - F.lit(1)).cast("long")
     ).drop("_prefix", "_offset")
+
+
+def ordered_positions(df: DataFrame, order_cols: Sequence[str], *, position_col: str = "position") -> DataFrame:
+    """Add the exact 0-based position of each row in the order of ``order_cols``.
+
+    Rows are dealt to ranges of that order; a table of one row per range gives every
+    range its offset, so no task ranks more than one range.  Rows with equal
+    ``order_cols`` get positions in no particular order.
+    """
+    ranges = cut_lineage(df.repartitionByRange(*order_cols).withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
+    placed = ranges.join(F.broadcast(offsets), "_range").withColumn(position_col, (F.col("_offset") + within - 1).cast("long"))
+    return placed.drop("_range", "_offset")

@@ -19,8 +19,22 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose files were found to match their declared schemas: (application, path) and the files' names.
+_MATCHING: dict[tuple[str, str], frozenset[str]] = {}
+
+
 def check_stored_schema(spark: SparkSession, base_dir: str, name: str) -> None:
-    """Fail, naming the column, when the stored files of a table differ from its declared schema."""
+    """Fail, naming the column, when the stored files of a table differ from its declared schema.
+
+    Files that have passed are listed but not opened again by the same application.  They are
+    known by name: Spark writes no two files of the same name, so one replaced in place by
+    other means is checked by the next application.
+    """
+    path = table_path(base_dir, name)
+    place = spark.sparkContext.applicationId, path
+    files = frozenset(spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles())
+    if files and files == _MATCHING.get(place):
+        return
     stored = spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name)).schema
     kinds = {f.name: f.dataType for f in stored.fields}
     for field in SCHEMAS[name].fields:
@@ -29,6 +43,7 @@ def check_stored_schema(spark: SparkSession, base_dir: str, name: str) -> None:
         if kinds[field.name] != field.dataType:
             raise ValueError(f"column {field.name} of table {name} is stored as {kinds[field.name].simpleString()}, "
                              f"not {field.dataType.simpleString()}")
+    _MATCHING[place] = files
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
