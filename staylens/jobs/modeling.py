@@ -122,9 +122,9 @@ def _validated(spark: SparkSession, base_dir: str, config: FitConfig, with_best:
     return history
 
 
-def regressor_fit_validated(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Up to 50 epochs with validation and early stopping (patience 3)."""
-    return _validated(spark, base_dir, FitConfig(epochs=50, early_stopping_patience=3, seed=SEED), True,
+def regressor_fit_validated(spark: SparkSession, base_dir: str, epochs: int = 50) -> DataFrame:
+    """Up to ``epochs`` with validation and early stopping (patience 3)."""
+    return _validated(spark, base_dir, FitConfig(epochs=epochs, early_stopping_patience=3, seed=SEED), True,
                       "regressor_fit_validated")
 
 
@@ -138,9 +138,9 @@ def regressor_fit_mae(spark: SparkSession, base_dir: str) -> DataFrame:
     return _validated(spark, base_dir, FitConfig(epochs=10, loss="mae", seed=SEED), False)
 
 
-def los_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The full run: 200 epochs, squared error, no early stop; keeps the best epoch."""
-    return _validated(spark, base_dir, FitConfig(epochs=200, seed=SEED), False, "los_model")
+def los_model_train(spark: SparkSession, base_dir: str, epochs: int = 200) -> DataFrame:
+    """The full run: all epochs, squared error, no early stop; keeps the best epoch."""
+    return _validated(spark, base_dir, FitConfig(epochs=epochs, seed=SEED), False, "los_model")
 
 
 def score_new_stays(spark: SparkSession, base_dir: str) -> DataFrame:
