@@ -27,17 +27,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _kept(across.unionByName(least.select("u", F.col("m").alias("v"))))
 
 
-def components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (u, v); component is the smallest node reachable.
 
     Stars are contracted in rounds until no edge changes.  Every round is joins
     and aggregations over edges, cut off by a checkpoint.
     """
     now, before = cut_lineage(_kept(edges)), None
-    for _ in range(max_rounds):
+    while True:
         now = cut_lineage(_small_star(_large_star(now)))
         mark = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if mark == before:
             return now.select(F.col("u").alias("node"), F.col("v").alias("component"))
         before = mark
-    raise RuntimeError("components did not settle; raise max_rounds")

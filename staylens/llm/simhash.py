@@ -153,7 +153,8 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     linked like others, and their component is NULL only if no member has an id.
     """
     rows = cut_lineage(fingerprints(docs, doc_id, text, shingle_words))
-    least = rows.groupBy(F.col("fingerprint").alias("mark")).agg(F.min("id").alias("least"))
+    # Stored, so that Spark deals the few distinct fingerprints out anew before each becomes many entries.
+    least = cut_lineage(rows.groupBy(F.col("fingerprint").alias("mark")).agg(F.min("id").alias("least")))
     found = components(links(least.select("mark"), paired_up_to))
     members = least.join(found, least["mark"] == found["node"], "left").select(
         "mark", "least", F.coalesce("component", "mark").alias("group"))
