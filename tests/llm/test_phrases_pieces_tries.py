@@ -16,7 +16,7 @@ from staylens.llm import phrases, pieces, tries
 
 
 def _phrases(rows, max_words, least, top):
-    """The contracted result, from all n-grams of every piece."""
+    """The expected rows, from all n-grams of every piece."""
     counts, total = defaultdict(Counter), Counter()
     for lang, text in rows:
         for part in re.split("[.,;:!?\n-\r]", (text or "").translate({c: c + 32 for c in range(65, 91)})):
