@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,29 +46,10 @@ def to_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def _located_quantiles(cum: DataFrame, targets: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Join requested 0-based positions to cumulative (value, count) runs."""
-    positions = targets.select(*group_cols, F.explode(F.array("lo_pos", "hi_pos")).alias("pos")).distinct()
-    cond = [cum[c] == positions[c] for c in group_cols]
-    located = cum.join(
-        F.broadcast(positions),
-        [*cond, positions["pos"] >= cum["before"], positions["pos"] < cum["upto"]],
-        "inner",
-    ).select(*[cum[c] for c in group_cols], positions["pos"], cum["value"])
-    lo = located.withColumnRenamed("pos", "lo_pos").withColumnRenamed("value", "lo_value")
-    hi = located.withColumnRenamed("pos", "hi_pos").withColumnRenamed("value", "hi_value")
-    return (
-        targets.join(lo, [*group_cols, "lo_pos"], "left")
-        .join(hi, [*group_cols, "hi_pos"], "left")
-        .withColumn(
-            "quantile",
-            F.col("lo_value") + (F.col("h") - F.col("lo_pos")) * (F.col("hi_value") - F.col("lo_value")),
-        )
-    )
-
-
 # Relative error of a position computed in floating point; nearer to a whole rank, it is that rank.
 ROUNDING = 4e-15
+# Most values of one bracket that are sorted together.
+IN_MEMORY_MAX_VALUES = 200_000
 
 
 def _position(n: int, prob: float) -> float:
@@ -75,18 +57,52 @@ def _position(n: int, prob: float) -> float:
     return float(round(h)) if abs(h - round(h)) <= ROUNDING * h else h
 
 
-def _target_positions(targets: DataFrame) -> DataFrame:
-    return (
-        targets.withColumn("h", (F.col("n") - 1).cast("double") * F.col("prob"))
-        .withColumn("h", F.when(F.abs(F.col("h") - F.rint("h")) <= ROUNDING * F.col("h"), F.rint("h")).otherwise(F.col("h")))
-        .withColumn("lo_pos", F.floor("h").cast("long"))
-        .withColumn("hi_pos", F.ceil("h").cast("long"))
-    )
-
-
-# Columns with at most this many values are sorted in memory
-# (one pass); the bound is measured before it is used.
-IN_MEMORY_MAX_VALUES = 200_000
+@dataclass(frozen=True)
+class _Bracket:
+    """The values of a column between two bounds (both exclusive, None: open), and how many lie below and inside."""
+
+    column: int
+    low: float | None
+    high: float | None
+    below: int
+    inside: int
+
+    def values(self, value: Column) -> Column:
+        held = value.isNotNull()
+        if self.low is not None:
+            held = held & (value > self.low)
+        if self.high is not None:
+            held = held & (value < self.high)
+        return F.when(held, value)
+
+
+def _narrowed(df: DataFrame, values: list[Column], wide: dict[tuple[int, int], _Bracket],
+              accuracy: int) -> dict[tuple[int, int], _Bracket | float]:
+    """Each (column, rank) of ``wide`` with its value, or with a bracket of far fewer values around it."""
+    margin = 2.0 / accuracy
+    brackets = list(dict.fromkeys(wide.values()))
+    ranks = {b: sorted(rank for (_, rank), own in wide.items() if own == b) for b in brackets}
+    shares = {b: [min(1.0, max(0.0, (rank - b.below) / b.inside + side)) for rank in ranks[b] for side in (-margin, margin)]
+              for b in brackets}
+    sketched = df.agg(*[F.percentile_approx(b.values(values[b.column]), shares[b], accuracy).alias(f"b{i}")
+                        for i, b in enumerate(brackets)]).first()
+    cuts = [(b, cut) for i, b in enumerate(brackets) for cut in sorted(set(sketched[f"b{i}"]))]
+    counted = df.agg(*[F.count(F.when(test, 1)).alias(f"{name}{i}") for i, (b, cut) in enumerate(cuts)
+                       for name, test in (("lt", values[b.column] < cut), ("le", values[b.column] <= cut))]).first()
+    found: dict[tuple[int, int], _Bracket | float] = {}
+    for b in brackets:
+        edges = [(cut, counted[f"lt{i}"], counted[f"le{i}"]) for i, (own, cut) in enumerate(cuts) if own == b]
+        for rank in ranks[b]:
+            low, high = (b.low, b.below), (b.high, b.below + b.inside)
+            for cut, less, upto in edges:
+                if less <= rank < upto:
+                    found[b.column, rank] = cut
+                elif upto <= rank:
+                    low = (cut, upto)
+                elif high[0] is None or cut < high[0]:
+                    high = (cut, less)
+            found.setdefault((b.column, rank), _Bracket(b.column, low[0], high[0], low[1], high[1] - low[1]))
+    return found
 
 
 def exact_quantiles(
@@ -100,28 +116,20 @@ def exact_quantiles(
     ``floor(h)`` and ``ceil(h)`` with ``h = (n - 1) p``.  The median (p = 0.5)
     is therefore the mean of the two middle values for even ``n``.
 
-    Work is distributed in two passes, so no task ever sorts a whole column:
-
-    1. one aggregation builds a mergeable rank sketch per column (Spark's
-       ``percentile_approx``) and brackets each target rank between two
-       values that lie ``2 / sketch_accuracy`` of the ranks below and above it;
-    2. one filtered pass counts, per target, the values below its bracket and
-       reduces the values inside it to distinct ``(value, count)`` pairs.
-
-    Only those bracketed pairs (about ``4 n / sketch_accuracy`` values) are
-    ranked exactly.  A bracket that misses its target, which the sketch's
-    rank guarantee rules out, is detected and that column falls back to
-    ranking all of its distinct values.
+    Every position starts in a bracket that holds its whole column.  While a
+    bracket holds more than ``in_memory_max_values`` values, a mergeable rank sketch
+    of them proposes bounds around the position and the next pass counts exactly
+    what lies below these, which either hits the value or leaves about
+    ``4 / sketch_accuracy`` of the bracket.  Two rounds thus cover a trillion
+    values, and a value repeated in most rows is hit, never collected.  What is
+    left in the brackets is sorted in one aggregation.
 
-    A first pass counts each column's values (skipped when the caller passes
-    ``value_counts``, the non-missing values per column); when every column
-    has at most ``in_memory_max_values`` of them, a single aggregation sorts
-    them and the same positions are read off.
+    ``value_counts`` gives the non-missing values per column where the caller
+    knows them, and saves a counting pass.
 
     Returns ``(column_name, prob_index, prob, quantile)``; a column without
     values yields NULL quantiles.
     """
-    spark = df.sparkSession
     probs = [float(p) for p in probs]
     values = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns]
     if value_counts is None or any(c not in value_counts for c in columns):
@@ -129,90 +137,27 @@ def exact_quantiles(
         counts = [sizes[f"n{i}"] for i in range(len(columns))]
     else:
         counts = [int(value_counts[c]) for c in columns]
-    if max(counts, default=0) <= in_memory_max_values:
-        at = [[_position(n, p) if n else 0.0 for p in probs] for n in counts]
-        ordered = df.agg(*[F.sort_array(F.collect_list(v)).alias(f"v{i}") for i, v in enumerate(values)])
-        row = ordered.select(*[
-            F.array(*[F.get(f"v{i}", F.lit(int(end(h)))) for h in at[i] for end in (math.floor, math.ceil)]).alias(f"q{i}")
-            for i in range(len(columns))]).first()
-
-        def between(i: int, j: int) -> float | None:
-            low, high = row[f"q{i}"][2 * j:2 * j + 2]
-            return None if low is None else low + (at[i][j] - math.floor(at[i][j])) * (high - low)
-
-        rows = [(c, j, p, between(i, j)) for i, c in enumerate(columns) for j, p in enumerate(probs)]
-        return spark.createDataFrame(rows, "column_name string, prob_index int, prob double, quantile double")
-    long = to_long(df, columns)
-    delta = 2.0 / sketch_accuracy
-    lows = [max(0.0, p - delta) for p in probs]
-    highs = [min(1.0, p + delta) for p in probs]
-    sketch = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", lows + highs, sketch_accuracy).alias("_q"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-    ).collect()
-    stats = {r["column_name"]: r for r in sketch}
-    rows = []
-    for c in columns:
-        for i, p in enumerate(probs):
-            r = stats.get(c)
-            if r is None:
-                rows.append((c, i, p, 0, None, None))
-                continue
-            lo = r["_min"] if lows[i] == 0.0 else r["_q"][i]
-            hi = r["_max"] if highs[i] == 1.0 else r["_q"][len(probs) + i]
-            rows.append((c, i, p, int(r["n"]), float(lo), float(hi)))
-    targets = _target_positions(spark.createDataFrame(
-        rows, "column_name string, prob_index int, prob double, n long, lo_bound double, hi_bound double"
-    ))
-    bounds = F.broadcast(targets.select("column_name", "prob_index", "lo_bound", "hi_bound"))
-    tagged = long.join(bounds, "column_name")
-    below = (
-        tagged.where(F.col("value") < F.col("lo_bound"))
-        .groupBy("column_name", "prob_index").agg(F.count(F.lit(1)).alias("_below"))
-    )
-    inside = (
-        tagged.where((F.col("value") >= F.col("lo_bound")) & (F.col("value") <= F.col("hi_bound")))
-        .groupBy("column_name", "prob_index", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    w = Window.partitionBy("column_name", "prob_index").orderBy("value")
-    cum = (
-        inside.join(below, ["column_name", "prob_index"], "left")
-        .withColumn("upto", F.coalesce(F.col("_below"), F.lit(0))
-                    + F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("before", F.col("upto") - F.col("cnt"))
-        .drop("_below")
-    )
-    refined = _located_quantiles(cum, targets, ["column_name", "prob_index"]).persist()
-    missed = {
-        r["column_name"]
-        for r in refined.where(
-            (F.col("n") > 0) & (F.col("lo_value").isNull() | F.col("hi_value").isNull())
-        ).select("column_name").distinct().collect()
-    }
-    out = refined.select("column_name", "prob_index", "prob", "quantile")
-    if missed:
-        full = _full_quantiles(df, sorted(missed), probs)
-        out = out.where(~F.col("column_name").isin(sorted(missed))).unionByName(full)
-    return out
-
-
-def _full_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles by ranking every distinct value of each column."""
-    spark = df.sparkSession
-    counts = to_long(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy("column_name").orderBy("value")
-    cum = counts.withColumn("upto", F.sum("cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    cum = cum.withColumn("before", F.col("upto") - F.col("cnt"))
-    sizes = counts.groupBy("column_name").agg(F.sum("cnt").alias("n"))
-    grid = spark.createDataFrame(
-        [(c, i, float(p)) for c in columns for i, p in enumerate(probs)],
-        "column_name string, prob_index int, prob double",
-    )
-    targets = _target_positions(grid.join(sizes, "column_name", "left"))
-    located = _located_quantiles(cum, targets, ["column_name"])
-    return located.select("column_name", "prob_index", "prob", "quantile")
+    at = [[_position(n, p) for p in probs] if n else [] for n in counts]
+    placed: dict[tuple[int, int], _Bracket | float] = {
+        (i, end(h)): _Bracket(i, None, None, 0, counts[i])
+        for i, positions in enumerate(at) for h in positions for end in (math.floor, math.ceil)}
+    while wide := {key: b for key, b in placed.items() if isinstance(b, _Bracket) and b.inside > in_memory_max_values}:
+        placed |= _narrowed(df, values, wide, sketch_accuracy)
+
+    left = {key: b for key, b in placed.items() if isinstance(b, _Bracket)}
+    if left:
+        brackets = {b: f"b{i}" for i, b in enumerate(dict.fromkeys(left.values()))}
+        ordered = df.agg(*[F.sort_array(F.collect_list(b.values(values[b.column]))).alias(name) for b, name in brackets.items()])
+        read = ordered.select(*[F.get(brackets[b], F.lit(rank - b.below)).alias(f"r{i}")
+                                for i, ((_, rank), b) in enumerate(left.items())]).first()
+        placed |= {key: read[f"r{i}"] for i, key in enumerate(left)}
+
+    def between(i: int, h: float) -> float:
+        low, high = placed[i, math.floor(h)], placed[i, math.ceil(h)]
+        return low + (h - math.floor(h)) * (high - low)
+
+    rows = [(c, j, p, between(i, at[i][j]) if at[i] else None) for i, c in enumerate(columns) for j, p in enumerate(probs)]
+    return df.sparkSession.createDataFrame(rows, "column_name string, prob_index int, prob double, quantile double")
 
 
 def approx_quantiles(

@@ -111,11 +111,15 @@ def stratified_split(
     work = df if strata_col else df.withColumn(group, F.lit(0))
     counts_rows = work.groupBy(group).count().collect()
     quotas = stratum_quotas({r[group]: int(r["count"]) for r in counts_rows}, val_size, of_total)
-    fields = [T.StructField("_of", work.schema[group].dataType), T.StructField("_quota", T.LongType())]
-    allowed = df.sparkSession.createDataFrame(list(quotas.items()), T.StructType(fields))
     ordered = work.withColumn("_order", hash_order(seed, *[F.col(c) for c in id_cols]))
     ranked = exact_positions(ordered, [group], "_order", list(id_cols), position_col="_pos")
-    out = ranked.join(allowed, ranked[group] == allowed["_of"], "left").withColumn(
+    if strata_col:
+        fields = [T.StructField("_of", work.schema[group].dataType), T.StructField("_quota", T.LongType())]
+        allowed = df.sparkSession.createDataFrame(list(quotas.items()), T.StructType(fields))
+        ranked = ranked.join(allowed, ranked[group] == allowed["_of"], "left")
+    else:
+        ranked = ranked.withColumn("_quota", F.lit(quotas.get(0, 0)))
+    out = ranked.withColumn(
         split_col, F.when(F.col("_pos") < F.col("_quota"), F.lit("val")).otherwise(F.lit("train"))
     ).drop("_order", "_pos", "_of", "_quota")
     return out if strata_col else out.drop(group)

@@ -158,7 +158,7 @@ def test_salted_interval_join_equals_broadcast(spark, data_root):
     assert "BroadcastNestedLoopJoin" not in b._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("accuracy,in_memory", [(10_000, 0), (5, 0), (10_000, 10**9)])
+@pytest.mark.parametrize("accuracy,in_memory", [(10_000, 0), (20, 0), (10_000, 10**9)])
 def test_exact_quantiles_match_numpy(spark, accuracy, in_memory):
     rng = np.random.default_rng(3)
     rows = [
