@@ -1,10 +1,12 @@
 """Quality rules with thresholds that adapt to each language and source.
 
 Two rules are fixed: a document needs ten words, and at most a fifth of them may
-lie in five-word windows that repeat.  All other limits are upper fences taken
-from quantile sketches: each source's own, merged with those of all sources of its
-language.  The language weighs twice as much and its sources weigh the same, so
-clean sources get tight fences and a mostly bad one cannot set its own.
+lie in five-word windows that repeat.  All other limits are upper fences read from
+quantile sketches: each source's own, merged with that of all documents of its
+language.  Clean sources get tight fences, and a mostly bad one cannot set its own
+unless it outweighs the rest of its language.  Sketches of groups larger than
+``SKETCH_SIZE`` thin out at random, so such fences may move by about 0.1 % of the
+group's documents from run to run.
 
 NULL texts count as empty, NULL languages and sources form a group of their own,
 and columns named like a result column are replaced.
@@ -26,8 +28,9 @@ MAX_REPEAT_PERCENT = 20
 SHARES = ("symbol_share", "line_copy_share", "mean_word_chars")
 # What the first two shares are parts of.
 WHOLES = {"symbol_share": ("n_symbols", "word_chars"), "line_copy_share": ("n_dup_lines", "n_lines")}
-# Ranks at which sketches are read to merge them.
-RANKS = [0.05 + i / 10 for i in range(10)]
+# Values a sketch keeps on its lowest level; ranks read from it are off by about 0.1 % of all rows.
+SKETCH_SIZE = 2000
+LOW_RANK = 0.1
 # Distances from the lower tenth to the median at which the fence stands above the median.
 SPREADS = 4.0
 # Symbols or copied lines that a document of median size may hold above the fence; shorter ones may hold as many.
@@ -97,30 +100,29 @@ def _with_shares(docs: DataFrame, text: str) -> DataFrame:
     })
 
 
-def group_fences(docs: DataFrame, text: str, groups: list[str], accuracy: int = 1000) -> DataFrame:
+def group_fences(docs: DataFrame, text: str, groups: list[str], accuracy: int = SKETCH_SIZE) -> DataFrame:
     """Median and upper fence of every share, and median sizes, for each group.
 
     The last of ``groups`` is the source, those before it the language.  Sketches
-    are summed up where the rows lie, so a source holding a third of all rows is
-    not shuffled.
+    are built where the rows lie, so a source holding a third of all rows is not
+    shuffled; each source's sketch is then merged with that of its language.
     """
     names = [f"__g{i}" for i in range(len(groups))]
     keys = [F.col(g).alias(name) for g, name in zip(groups, names)]
     shares = _with_shares(docs.select(*keys, F.col(text).alias("__text")), "__text")
     measures = [*SHARES, *[whole for _, whole in WHOLES.values()]]
     own = cut_lineage(shares.groupBy(*names).agg(*[
-        F.percentile_approx(F.col(m).cast("double"), RANKS, accuracy).alias(m) for m in measures]))
-    points = own.select(*names[:-1], F.inline(F.arrays_zip(*measures)))
-    wide = points.groupBy(*[F.col(name).alias(f"__w{name}") for name in names[:-1]]).agg(*[
-        F.percentile_approx(m, RANKS, accuracy).alias(f"__w_{m}") for m in measures])
+        F.kll_sketch_agg_double(F.col(m).cast("double"), accuracy).alias(m) for m in measures]))
+    wide = own.groupBy(*[F.col(name).alias(f"__w{name}") for name in names[:-1]]).agg(*[
+        F.kll_merge_agg_double(m, accuracy).alias(f"__w_{m}") for m in measures])
     same = F.lit(True)
     for name in names[:-1]:
         same = same & F.col(name).eqNullSafe(F.col(f"__w{name}"))
+    ranks = F.array(F.lit(LOW_RANK), F.lit(0.5))
     merged = own.join(wide, same).select(*names, *[
-        F.sort_array(F.concat(m, f"__w_{m}", f"__w_{m}")).alias(m) for m in measures])
-    middle, low = 3 * len(RANKS) // 2 - 1, 3 * len(RANKS) // 10
-    return merged.select(*names, *[F.col(m)[middle].alias(f"__mid_{m}") for m in measures], *[
-        (F.col(m)[middle] + SPREADS * (F.col(m)[middle] - F.col(m)[low])).alias(f"__max_{m}") for m in SHARES])
+        F.kll_sketch_get_quantile_double(F.kll_sketch_merge_double(m, f"__w_{m}"), ranks).alias(m) for m in measures])
+    return merged.select(*names, *[F.col(m)[1].alias(f"__mid_{m}") for m in measures], *[
+        (F.col(m)[1] + SPREADS * (F.col(m)[1] - F.col(m)[0])).alias(f"__max_{m}") for m in SHARES])
 
 
 def _within_fences() -> Column:
