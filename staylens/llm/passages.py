@@ -14,15 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .repeats import (BYTE_VALUES, MESSAGE, Rolling, ask, block_bytes, covered, distinct_places, in_blocks, marked,
-                      packets, send, table, with_replies)
+from .repeats import (BYTE_VALUES, MESSAGE, Rolling, all_copies, ask, block_bytes, covered, distinct_places, in_blocks,
+                      marked, packets, send, table, with_replies)
 
 PERIOD = 21
 # Every difference modulo 21 is one between two of these.
 COVER = (0, 1, 6, 8, 18)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
-RESULT = "id long, n_words long, n_removed long, kept string"
+RESULT = "id long, n_words long, n_removed long, kept string, copies long"
 ANCHORS, WINDOWS = 1, 2
 
 
@@ -91,11 +91,11 @@ class Search:
         repeated = at[(twice | marked(keys, replies, WINDOWS, self.buckets))[place]]
         removed = covered(repeated, self.width, len(words.starts))
         rows, data = [], words.data.tobytes()
-        for i, key in enumerate(block["id"].to_pylist()):
+        for i, (key, copies) in enumerate(zip(block["id"].to_pylist(), block["copies"].to_pylist())):
             low, high = int(words.bounds[i]), int(words.bounds[i + 1])
             kept = np.flatnonzero(~removed[low:high]) + low
             text = b" ".join([data[a:b] for a, b in zip(words.starts[kept].tolist(), words.ends[kept].tolist())])
-            rows.append((key, high - low, high - low - len(kept), text.decode("utf-8", "replace")))
+            rows.append((key, high - low, high - low - len(kept), text.decode("utf-8", "replace"), copies))
         return table(rows, RESULT)
 
 
@@ -111,4 +111,4 @@ def drop_repeated_passages(docs: DataFrame, width: int = 35, doc_id: str = "doc_
     search = Search(width, buckets)
     anchors = ask(send(blocks, search.send_anchors))
     windows = ask(with_replies(blocks, anchors, search.send_windows, MESSAGE))
-    return with_replies(blocks, anchors.unionByName(windows), search.cut, RESULT)
+    return all_copies(with_replies(blocks, anchors.unionByName(windows), search.cut, RESULT))

@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import sized_broadcast
 from ..runtime import ship_package
 
 BLOCK_BYTES = 3_000_000
 BUCKET_BYTES = 24_000_000
+MAX_BROADCAST_ROWS = 100_000
 MESSAGE = "step int, bucket int, block long, keys binary, more binary"
 REPLY = "step int, bucket int, block long, marks binary"
 
@@ -85,12 +87,11 @@ def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
 
 
 def packets(step: int, block: int, keys: np.ndarray, buckets: int) -> Iterator[tuple]:
-    """Sorted distinct ``keys`` cut into one message for each bucket's range."""
-    width = (1 << 64) // buckets + 1
-    cuts = np.searchsorted(keys, np.array([b * width for b in range(1, buckets)], np.uint64))
-    for bucket, part in enumerate(np.split(keys, cuts)):
-        if len(part):
-            yield step, bucket, block, part.tobytes(), None
+    """Sorted distinct ``keys`` cut into one message for each bucket whose range holds some."""
+    width = np.uint64(((1 << 64) - 1) // buckets + (buckets > 1))
+    numbers, starts = np.unique(np.minimum(keys // width, np.uint64(buckets - 1)), return_index=True)
+    for bucket, part in zip(numbers.tolist(), np.split(keys, starts[1:])):
+        yield step, bucket, block, part.tobytes(), None
 
 
 def table(rows: list[tuple], schema: str) -> pa.Table:
@@ -131,13 +132,35 @@ def distinct_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def in_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
-    """(block, id, text) with the documents dealt to blocks by hash, and the number of buckets for their size."""
+    """(block, id, text, copies) with the documents dealt to blocks by hash, and the number of buckets for their size.
+
+    A row repeated so often that its copies would fill a block stands for them
+    twice: once for a single copy and once for all others.
+    """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    counted = hashed.groupBy("id", "hash").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("size"))
+    filling = (F.col("n") > 1) & (F.coalesce("size", F.lit(0)) + F.col("n") > BLOCK_BYTES)
+    size, often = counted.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count_if(filling)).first()
+    single = rows.withColumn("copies", F.lit(1).cast("long"))
+    if often:
+        repeated = counted.where(filling).select(F.col("id").alias("of"), F.col("hash").alias("hash_of"))
+        small = sized_broadcast(repeated, MAX_BROADCAST_ROWS)
+        repeated = repeated if small is None else small
+        same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("hash_of"))
+        merged = hashed.join(repeated, same, "left_semi").groupBy("id", "text").agg(F.count(F.lit(1)).alias("n"))
+        halves = F.filter(F.array(F.lit(1).cast("long"), F.col("n") - 1), lambda n: n > 0)
+        single = hashed.join(repeated, same, "left_anti").select("id", "text", F.lit(1).cast("long").alias("copies")).unionByName(
+            merged.select("id", "text", F.explode(halves).alias("copies")))
     blocks = max(math.ceil(size / BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
     block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).alias("block")
-    return rows.select(block, "id", "text"), math.ceil((size + 1) / BUCKET_BYTES)
+    return single.select(block, "id", "text", "copies"), math.ceil((size + 1) / BUCKET_BYTES)
+
+
+def all_copies(results: DataFrame) -> DataFrame:
+    """One row for each copy that a result stands for."""
+    return results.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("copies")
 
 
 def send(blocks: DataFrame, work: Callable[[pa.Table], pa.Table]) -> DataFrame:

@@ -27,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .repeats import (BYTE_VALUES, MESSAGE, Rolling, ask, block_bytes, covered, distinct_places, in_blocks, marked,
-                      packets, send, table, with_replies)
+from .repeats import (BYTE_VALUES, MESSAGE, Rolling, all_copies, ask, block_bytes, covered, distinct_places, in_blocks,
+                      marked, packets, send, table, with_replies)
 
-RESULT = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
+RESULT = "id long, n_bytes long, n_removed long, n_spans long, kept binary, copies long"
 RUNS, STRINGS = 1, 2
 # Texts sampled for the splitters; they only balance the buckets.
 SAMPLED_TEXTS = 2_000
@@ -185,10 +185,11 @@ class Search:
         found = compared[(twice | marked(keys, replies, STRINGS, self.buckets))[place]]
         removed = covered(np.unique(np.concatenate([known, found])), self.width, len(runs.data))
         rows = []
-        for key, low, high in zip(block["id"].to_pylist(), runs.offsets[:-1].tolist(), runs.offsets[1:].tolist()):
+        for key, copies, low, high in zip(block["id"].to_pylist(), block["copies"].to_pylist(),
+                                          runs.offsets[:-1].tolist(), runs.offsets[1:].tolist()):
             gone = removed[low:high]
             spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + bool(high > low and gone[0])
-            rows.append((key, high - low, int(np.count_nonzero(gone)), spans, runs.data[low:high][~gone].tobytes()))
+            rows.append((key, high - low, int(np.count_nonzero(gone)), spans, runs.data[low:high][~gone].tobytes(), copies))
         return table(rows, RESULT)
 
 
@@ -222,4 +223,4 @@ def drop_repeated_strings(docs: DataFrame, width: int = 200, doc_id: str = "doc_
     search = Search(width, buckets, sampled_splitters(blocks, width, buckets))
     runs = ask(send(blocks, search.send_runs), search.sort_runs)
     strings = ask(with_replies(blocks, runs, search.send_strings, MESSAGE))
-    return with_replies(blocks, runs.unionByName(strings), search.cut, RESULT)
+    return all_copies(with_replies(blocks, runs.unionByName(strings), search.cut, RESULT))

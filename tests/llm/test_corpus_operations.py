@@ -108,6 +108,30 @@ def test_repeated_strings_and_passages(docs, rows, empty, monkeypatch, bucket_by
     assert suffixes.drop_repeated_strings(empty).count() == passages.drop_repeated_passages(empty).count() == 0
 
 
+def test_a_row_repeated_very_often_fills_no_block(spark, docs, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 20_000)
+    often = docs.where("doc_id in (0, 7)").crossJoin(spark.range(3000)).select("doc_id", "text")
+    more = docs.select("doc_id", "text").unionByName(often)
+    blocks, _ = repeats.in_blocks(more, "doc_id", "text")
+    assert blocks.where("id = 7").count() == 2
+    assert blocks.agg(F.sum("copies")).first()[0] == more.count()
+    for found in (suffixes.drop_repeated_strings(more), passages.drop_repeated_passages(more)):
+        rows = [r for r in found.where("id = 7").groupBy(found.columns[1], "n_removed").count().collect()]
+        assert len(rows) == 1 and rows[0]["count"] == 3001 and rows[0]["n_removed"] == rows[0][0] > 0
+        assert found.where("id = 0").count() == 3001
+
+
+def test_messages_cover_every_key_in_order():
+    import numpy as np
+
+    keys = np.unique(np.random.default_rng(1).integers(0, 1 << 64, 500, np.uint64, endpoint=False))
+    keys = np.unique(np.append(keys, np.array([0, (1 << 64) - 1], np.uint64)))
+    for buckets in (1, 2, 7, 10**6):
+        sent = list(repeats.packets(1, 0, keys, buckets))
+        assert b"".join(m[3] for m in sent) == keys.tobytes() and len(sent) <= min(buckets, len(keys))
+        assert all(0 <= m[1] < buckets for m in sent) and len({m[1] for m in sent}) == len(sent)
+
+
 def test_cover_holds_every_difference():
     assert {(a - b) % passages.PERIOD for a in passages.COVER for b in passages.COVER} == set(range(passages.PERIOD))
 
