@@ -87,23 +87,17 @@ def with_features(pages: DataFrame, url: str = "url") -> DataFrame:
     return made.join(suffixes, made["__suffix"] == suffixes["__of"], "left").drop("__suffix", "__of")
 
 
-def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, str, str]] = RULES,
-               max_training_rows: int = 20_000, trees: int = 10, depth: int = 4) -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
-
-    The classifier is fitted on at most ``max_training_rows`` URLs labelled by
-    ``rules``, chosen by hash.  If these hold one verdict only, every other URL
-    gets it; without any labelled URL, every URL is allowed.  Input columns named
-    like a result or feature column are replaced.
-    """
+def _with_rules_and_features(pages: DataFrame, url: str, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     rule, decided = rule_columns(rules)
-    judged = with_host_and_path(pages, url).withColumns({"rule": rule, "__decided": decided})
-    featured = with_features(judged, url)
+    return with_features(with_host_and_path(pages, url).withColumns({"rule": rule, "__decided": decided}), url)
+
+
+def _with_learned_verdict(featured: DataFrame, known: DataFrame, url: str, max_rows: int, trees: int, depth: int) -> DataFrame:
+    """``featured`` with ``__block`` (1.0 or 0.0), learned from at most ``max_rows`` distinct URLs of ``known``."""
     labelled = (
-        featured.where(F.col("__decided").isNotNull())
-        .select(*FEATURES, (F.col("__decided") == "block").cast("double").alias("label"),
-                F.xxhash64(F.col(url).cast("string")).alias("__order"))
-        .orderBy("__order", *FEATURES).limit(max_training_rows).drop("__order")
+        known.select(*FEATURES, (F.col("__decided") == "block").cast("double").alias("label"),
+                     F.xxhash64(F.col(url).cast("string")).alias("__order"))
+        .distinct().orderBy("__order", *FEATURES).limit(max_rows).drop("__order")
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="__features")
     training = assembler.transform(labelled).select("__features", "label").persist()
@@ -114,7 +108,39 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, st
         model = GBTClassifier(featuresCol="__features", labelCol="label", predictionCol="__block",
                               maxIter=trees, maxDepth=depth, seed=7).fit(training)
         model = model.setRawPredictionCol("__raw").setProbabilityCol("__chance")
-        learned = model.transform(assembler.transform(featured))
+        learned = model.transform(assembler.transform(featured)).drop("__features", "__raw", "__chance")
     training.unpersist()
+    return learned
+
+
+def judge_urls(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, str, str]] = RULES,
+               max_training_rows: int = 20_000, trees: int = 10, depth: int = 4) -> DataFrame:
+    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
+
+    The classifier is fitted on at most ``max_training_rows`` distinct URLs labelled
+    by ``rules``, chosen by hash.  If these hold one verdict only, every other URL
+    gets it; without any labelled URL, every URL is allowed.  Input columns named
+    like a result or feature column are replaced.
+    """
+    featured = _with_rules_and_features(pages, url, rules)
+    known = featured.where(F.col("__decided").isNotNull())
+    learned = _with_learned_verdict(featured, known, url, max_training_rows, trees, depth)
     verdict = F.coalesce(F.col("__decided"), F.when(F.col("__block") == 1.0, "block").otherwise("allow"))
-    return learned.withColumn("verdict", verdict).drop("__decided", "__block", "__features", "__raw", "__chance", *FEATURES)
+    return learned.withColumn("verdict", verdict).drop("__decided", "__block", *FEATURES)
+
+
+def held_out_accuracy(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, str, str]] = RULES,
+                      max_training_rows: int = 20_000, trees: int = 10, depth: int = 4, folds: int = 5) -> DataFrame:
+    """How well learned verdicts agree with ``rules`` on URLs that were kept from the classifier.
+
+    One of ``folds`` parts of the URLs, chosen by hash, is held out, so repeated URLs
+    stay on one side.  Returns one row: ``n`` held-out rows with a rule, ``accuracy``,
+    and ``majority``, the share that the more frequent verdict alone would get right
+    (both NULL where nothing is held out).
+    """
+    known = _with_rules_and_features(pages, url, rules).where(F.col("__decided").isNotNull())
+    held = F.pmod(F.xxhash64(F.col(url).cast("string"), F.lit("held out")), F.lit(folds)) == 0
+    judged = _with_learned_verdict(known.where(held), known.where(~held), url, max_training_rows, trees, depth)
+    blocked = (F.col("__decided") == "block").cast("double")
+    return judged.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("__block") == blocked).cast("double")).alias("accuracy"),
+                      F.greatest(F.avg(blocked), 1 - F.avg(blocked)).alias("majority"))

@@ -194,6 +194,24 @@ def test_urls_follow_rules_and_learn(spark):
     assert got[83]["rule"] is None and got[83]["verdict"] in ("allow", "block")
 
 
+def test_learned_verdicts_hold_on_urls_without_a_rule(spark):
+    # Made-up addresses: long numbers in the path are blocked where a rule says so, and no rule covers .net.
+    rng = random.Random(2)
+    def address(i, bad, host):
+        return f"https://{''.join(rng.choices('abcdefg', k=9))}.{host}/" + ("9" * rng.randint(12, 20) if bad else "news")
+    made = [(i, address(i, i % 2, "example.com/de" if i % 2 else "example.org")) for i in range(300)]
+    made += [(i, address(i, i % 2, "example.net")) for i in range(300, 400)]
+    made += [(i, made[0][1]) for i in range(400, 900)]
+    pages = spark.createDataFrame(made, "page_id int, url string")
+    got = {r["page_id"]: r for r in urls.judge_urls(pages, max_training_rows=250).collect()}
+    right = sum(got[i]["verdict"] == ("block" if i % 2 else "allow") for i in range(300, 400))
+    assert len(got) == 900 and right >= 90 and got[301]["rule"] is None
+    report = urls.held_out_accuracy(pages.where("page_id < 300")).first()
+    assert 30 < report["n"] < 90 and report["accuracy"] >= 0.9 > 0.7 > report["majority"]
+    nothing = pages.limit(0)
+    assert urls.judge_urls(nothing).count() == 0 and urls.held_out_accuracy(nothing).first()["n"] == 0
+
+
 def test_licenses(docs, empty):
     got = {r["doc_id"]: r for r in licenses.scan_licenses(docs).collect()}
     assert got[14]["base_labels"] == "apache-2,cc-by-nc,mit" and (got[14]["first_word"], got[14]["last_word"]) == (1, 12)
