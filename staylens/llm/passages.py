@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .repeats import (BYTE_VALUES, MESSAGE, Rolling, all_copies, ask, block_bytes, covered, distinct_places, in_blocks,
-                      marked, packets, send, table, with_replies)
+from .repeats import (BYTE_VALUES, MESSAGE, SECOND_BASE, Distinct, Rolling, all_copies, ask, block_bytes, covered,
+                      distinct_pairs, in_blocks, marked, packets, send, table, with_replies)
 
 PERIOD = 21
 # Every difference modulo 21 is one between two of these.
@@ -42,7 +42,8 @@ class Words:
         # Index of each text's first word, and one past the last word of all.
         self.bounds = np.searchsorted(self.starts, self.offsets)
         self.text = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.bounds))
-        self.rolling = Rolling(Rolling(BYTE_VALUES[self.data]).slices(self.starts, self.ends))
+        self.hashes = Rolling(BYTE_VALUES[self.data]).slices(self.starts, self.ends)
+        self.rolling = Rolling(self.hashes)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of every window of ``width`` words that lies in one text."""
@@ -60,35 +61,37 @@ class Search:
             raise ValueError(f"windows need more than {PERIOD} words")
         self.width, self.buckets = width, buckets
 
-    def anchors(self, words: Words) -> tuple[np.ndarray, tuple]:
+    def anchors(self, words: Words) -> tuple[np.ndarray, Distinct]:
         at, hashes = words.windows(self.width - PERIOD + 1)
         chosen = np.isin((at - words.bounds[words.text[at]]) % PERIOD, COVER)
-        return at[chosen], distinct_places(hashes[chosen])
+        return at[chosen], distinct_pairs(hashes[chosen], hashes[chosen])
 
-    def candidates(self, words: Words, replies: pa.Table) -> tuple[np.ndarray, tuple]:
-        """Windows that hold a shared anchor."""
-        at, (keys, place, twice) = self.anchors(words)
-        shared = at[(twice | marked(keys, replies, ANCHORS, self.buckets))[place]]
+    def candidates(self, words: Words, replies: pa.Table) -> tuple[np.ndarray, Distinct]:
+        """Windows that hold a shared anchor, with two hashes each."""
+        at, found = self.anchors(words)
+        shared = at[(found.twice | marked(found.first, replies, ANCHORS, self.buckets))[found.place]]
         near = np.zeros(len(words.starts) + 1, np.int32)
         np.add.at(near, np.maximum(shared - PERIOD + 1, 0), 1)
         np.add.at(near, shared + 1, -1)
         near = np.cumsum(near) > 0
         at, hashes = words.windows(self.width)
-        return at[near[at]], distinct_places(hashes[near[at]])
+        chosen = at[near[at]]
+        second = Rolling(words.hashes, SECOND_BASE).slices(chosen, chosen + self.width)
+        return chosen, distinct_pairs(hashes[near[at]], second)
 
     def send_anchors(self, block: pa.Table) -> pa.Table:
-        _, (keys, _, _) = self.anchors(Words(block["text"]))
-        return table(list(packets(ANCHORS, block["block"][0].as_py(), keys, self.buckets)), MESSAGE)
+        _, found = self.anchors(Words(block["text"]))
+        return table(list(packets(ANCHORS, block["block"][0].as_py(), found.first, self.buckets)), MESSAGE)
 
     def send_windows(self, block: pa.Table, replies: pa.Table) -> pa.Table:
-        _, (keys, _, _) = self.candidates(Words(block["text"]), replies)
+        _, found = self.candidates(Words(block["text"]), replies)
         number = block["block"][0].as_py() if block.num_rows else 0
-        return table(list(packets(WINDOWS, number, keys, self.buckets)), MESSAGE)
+        return table(list(packets(WINDOWS, number, found.first, self.buckets, found.second)), MESSAGE)
 
     def cut(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         words = Words(block["text"])
-        at, (keys, place, twice) = self.candidates(words, replies)
-        repeated = at[(twice | marked(keys, replies, WINDOWS, self.buckets))[place]]
+        at, found = self.candidates(words, replies)
+        repeated = at[(found.twice | marked(found.first, replies, WINDOWS, self.buckets))[found.place]]
         removed = covered(repeated, self.width, len(words.starts))
         rows, data = [], words.data.tobytes()
         for i, (key, copies) in enumerate(zip(block["id"].to_pylist(), block["copies"].to_pylist())):
@@ -105,7 +108,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 35, doc_id: str = "doc_
     Removed is each word covered by a window of ``width`` words that also starts
     anywhere else, in the same text or another; windows are judged on the input.
     ``kept`` joins the other words with one space.  NULL texts have no words.
-    Repeated rows are each other's copies.  Windows are compared by 64-bit hashes.
+    Repeated rows are each other's copies.  Windows are compared by two 64-bit hashes.
     """
     blocks, buckets = in_blocks(docs, doc_id, text)
     search = Search(width, buckets)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ MAX_BROADCAST_ROWS = 100_000
 MESSAGE = "step int, bucket int, block long, keys binary, more binary"
 REPLY = "step int, bucket int, block long, marks binary"
 
-_ODD = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_ODD, -1, 1 << 64)
+# Odd multipliers of two independent hashes; where a match decides, both must agree.
+BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -42,9 +43,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _ODD, np.uint64), np.full(size, _INVERSE, np.uint64)
+@lru_cache(maxsize=2)
+def _powers(size: int, base: int) -> tuple[np.ndarray, np.ndarray]:
+    up, down = np.full(size, base, np.uint64), np.full(size, pow(base, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
@@ -52,8 +53,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 class Rolling:
     """Hashes of any slices of a sequence of 64-bit values, in constant time each."""
 
-    def __init__(self, values: np.ndarray):
-        up, self.down = _powers(1 << max(10, len(values).bit_length()))
+    def __init__(self, values: np.ndarray, base: int = BASE):
+        up, self.down = _powers(1 << max(10, len(values).bit_length()), base)
         self.sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * up[:len(values)], dtype=np.uint64, out=self.sums[1:])
 
@@ -66,7 +67,7 @@ class Rolling:
         return mixed((self.sums[width:] - self.sums[:count]) * self.down[:count]) if count else self.sums[:0]
 
 
-BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
 def block_bytes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,12 +87,13 @@ def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def packets(step: int, block: int, keys: np.ndarray, buckets: int) -> Iterator[tuple]:
-    """Sorted distinct ``keys`` cut into one message for each bucket whose range holds some."""
+def packets(step: int, block: int, keys: np.ndarray, buckets: int, second: np.ndarray | None = None) -> Iterator[tuple]:
+    """Sorted distinct ``keys`` (with their ``second`` hashes) cut into one message for each bucket whose range holds some."""
     width = np.uint64(((1 << 64) - 1) // buckets + (buckets > 1))
     numbers, starts = np.unique(np.minimum(keys // width, np.uint64(buckets - 1)), return_index=True)
-    for bucket, part in zip(numbers.tolist(), np.split(keys, starts[1:])):
-        yield step, bucket, block, part.tobytes(), None
+    ends = [*starts[1:].tolist(), len(keys)]
+    for bucket, low, high in zip(numbers.tolist(), starts.tolist(), ends):
+        yield step, bucket, block, keys[low:high].tobytes(), None if second is None else second[low:high].tobytes()
 
 
 def table(rows: list[tuple], schema: str) -> pa.Table:
@@ -101,22 +103,34 @@ def table(rows: list[tuple], schema: str) -> pa.Table:
     return pa.table({name: pa.array(column, kinds[kind]) for (name, kind), column in zip(fields, columns)})
 
 
+def multikey_order(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The order of pairs: sorted by their first value, and only ties by the second."""
+    order = np.argsort(first)
+    ranked = first[order]
+    same = ranked[1:] == ranked[:-1]
+    tied = np.flatnonzero(np.append(same, False) | np.insert(same, 0, False)) if len(order) else order
+    if len(tied):
+        group = np.cumsum(np.insert(~same, 0, True))[tied]
+        order[tied] = order[tied][np.lexsort((second[order[tied]], group))]
+    return order
+
+
 def seen_elsewhere(messages: pa.Table) -> pa.Table:
     """For every message of a bucket, one bit per key: whether another block sent it too."""
     lists = [np.frombuffer(k.as_py(), np.uint64) for k in messages["keys"]]
-    ordered = np.sort(np.concatenate(lists))
-    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    marks = [np.packbits(_among(keys, shared)).tobytes() for keys in lists]
+    first = np.concatenate(lists)
+    seconds = [np.frombuffer(m.as_py(), np.uint64) for m in messages["more"] if m.is_valid]
+    second = np.concatenate(seconds) if seconds else first
+    order = multikey_order(first, second)
+    a, b = first[order], second[order]
+    same = np.flatnonzero((a[1:] == a[:-1]) & (b[1:] == b[:-1]))
+    found = np.zeros(len(first), bool)
+    found[order[same]] = found[order[same + 1]] = True
+    marks = [np.packbits(part).tobytes() for part in np.split(found, np.cumsum([len(k) for k in lists])[:-1])]
     return pa.table({"step": messages["step"], "bucket": messages["bucket"], "block": messages["block"],
                      "marks": pa.array(marks, pa.binary())})
 
 
-def _among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(keys), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
-
-
 def marked(keys: np.ndarray, replies: pa.Table, step: int, buckets: int) -> np.ndarray:
     """The answers to the ``keys`` that this block sent in ``step``, in their order."""
     answers = {r["bucket"]: r["marks"] for r in replies.to_pylist() if r["step"] == step}
@@ -125,10 +139,24 @@ def marked(keys: np.ndarray, replies: pa.Table, step: int, buckets: int) -> np.n
     return np.concatenate(parts) if parts else np.zeros(0, bool)
 
 
-def distinct_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct hashes, each input's index among them, and whether it occurs more than once."""
-    keys, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    return keys, place, counts > 1
+class Distinct(NamedTuple):
+    """Distinct pairs of hashes in order, and how the input falls on them."""
+
+    first: np.ndarray
+    second: np.ndarray
+    at: np.ndarray  # where each pair occurs in the input, once
+    place: np.ndarray  # each input's index among the pairs
+    twice: np.ndarray  # whether the pair occurs more than once
+
+
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> Distinct:
+    order = multikey_order(first, second)
+    a, b = first[order], second[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return Distinct(a[new], b[new], order[new], place, np.bincount(place, minlength=int(new.sum())) > 1)
 
 
 def in_blocks(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:

@@ -108,6 +108,28 @@ def test_repeated_strings_and_passages(docs, rows, empty, monkeypatch, bucket_by
     assert suffixes.drop_repeated_strings(empty).count() == passages.drop_repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("sorted_runs, sorted_bytes", [(20_000, 1), (2, 1_000), (0, 4_000_000)])
+def test_strings_repeat_alike_sorted_in_portions_or_compared_across(docs, rows, monkeypatch, sorted_runs, sorted_bytes):
+    monkeypatch.setattr(suffixes, "SORTED_RUNS", sorted_runs)
+    monkeypatch.setattr(suffixes, "SORTED_BYTES", sorted_bytes)
+    got = {r["id"]: (r["n_removed"], r["n_spans"]) for r in suffixes.drop_repeated_strings(docs, width=43).collect()}
+    gone = _repeated([(t or "").encode() for _, t, *_ in rows], 43)
+    assert got == {i: (len(out), sum(k - 1 not in out for k in out)) for i, out in enumerate(gone)}
+
+
+def test_equal_suffixes_match_brute_force():
+    import numpy as np
+
+    rng = random.Random(9)
+    for width in (8, 11, 24):
+        text = np.array([rng.choice(b"ab") for _ in range(400)] * 2 + [rng.choice(b"ab") for _ in range(400)], np.uint8)
+        starts = np.array(rng.sample(range(len(text) - width), 600))
+        new = np.array([i % 150 == 0 for i in range(600)])
+        keys = [(i // 150, text[s:s + width].tobytes()) for i, s in enumerate(starts)]
+        count = Counter(keys)
+        assert suffixes.equal_suffixes(text, starts, new, width).tolist() == [count[k] > 1 for k in keys]
+
+
 def test_a_row_repeated_very_often_fills_no_block(spark, docs, monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 20_000)
     often = docs.where("doc_id in (0, 7)").crossJoin(spark.range(3000)).select("doc_id", "text")
