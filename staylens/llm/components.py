@@ -15,14 +15,14 @@ def _kept(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node it knows."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).hint("merge")
     return _kept(both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    least = down.groupBy("u").agg(F.min("v").alias("m")).hint("merge")
     across = down.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return _kept(across.unionByName(least.select("u", F.col("m").alias("v"))))
 
@@ -31,7 +31,8 @@ def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (u, v); component is the smallest node reachable.
 
     Stars are contracted in rounds until no edge changes.  Every round is joins
-    and aggregations over edges, cut off by a checkpoint.
+    and aggregations over edges, cut off by a checkpoint.  The joins shuffle, so that
+    the driver never holds a row per node, as it would for a broadcast.
     """
     now, before = cut_lineage(_kept(edges)), None
     while True:

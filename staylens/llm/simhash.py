@@ -1,27 +1,31 @@
 """Near-duplicate documents by SimHash fingerprints with deletion-variant signatures.
 
 A 64-bit fingerprint sums up a document's word shingles.  To find fingerprints
-that differ in at most four bits, they are cut into three segments: one segment
-then differs in at most one bit.  Every segment is indexed 21 or 22 times, each
-time with another bit deleted, so equal entries meet in a plain equality join and
-are verified by their distance.
+that differ in at most four bits, they are cut into six blocks.  Each fingerprint has
+fifteen variants, every one with another four blocks deleted.  Near fingerprints agree in
+the variant that lacks the blocks in which they differ, so they meet when all variants
+are sorted, and are verified by their distance.
 
-Fingerprints that share an entry are compared in one task, which returns only the
-links that hold them together.  Where more than ``PAIRED_UP_TO`` share an entry,
+Fingerprints that share a variant are compared in one task, which returns only the
+links that hold them together.  Where more than ``PAIRED_UP_TO`` share a variant,
 they are linked through midpoints instead: two fingerprints differ in at
 most four bits exactly if some value lies within two bits of both.  That costs a
 fixed number of rows per fingerprint and finds the same links.
+
+The joins are hinted to shuffle, as relations with a row per fingerprint would fill the
+driver's memory if they were broadcast.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import cut_lineage, ship_package
@@ -29,8 +33,9 @@ from .common import ROW
 from .components import components
 
 MAX_BITS = 4
-SEGMENTS = ((0, 22), (22, 43), (43, 64))
-# Entries shared by more fingerprints than this are linked through midpoints.
+# Lowest bit and width of each block; two of them are left in a variant.
+BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
+# Variants shared by more fingerprints than this are linked through midpoints.
 PAIRED_UP_TO = 1000
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _BLOCK = 1 << 15
@@ -73,17 +78,14 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
     return rows.mapInArrow(run, "id long, fingerprint long")
 
 
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
-
+def _variants(marks: DataFrame) -> DataFrame:
+    """One row per fingerprint and variant: (mark, variant), the variant with its number above its bits."""
+    def block(low: int, width: int) -> Column:
+        return F.shiftrightunsigned("mark", low).bitwiseAND(F.lit((1 << width) - 1)).cast("int")
 
-def _entries(marks: DataFrame) -> DataFrame:
-    """One row per fingerprint and deleted bit: (mark, bit, rest of its segment)."""
-    rests = []
-    for low, high in SEGMENTS:
-        segment = ((1 << high) - 1) ^ ((1 << low) - 1)
-        rests += [F.col("mark").bitwiseAND(F.lit(_signed(segment & ~(1 << bit)))) for bit in range(low, high)]
-    return marks.select("mark", F.posexplode(F.array(*rests)).alias("bit", "rest"))
+    left = [F.lit(number << 22).bitwiseOR(F.shiftleft(block(*a), 11)).bitwiseOR(block(*b))
+            for number, (a, b) in enumerate(combinations(BLOCKS, 2))]
+    return marks.select("mark", F.explode(F.array(*left)).alias("variant"))
 
 
 def _midpoints(marks: DataFrame) -> DataFrame:
@@ -93,9 +95,9 @@ def _midpoints(marks: DataFrame) -> DataFrame:
     return marks.select("mark", F.explode(F.transform(flips, lambda f: f.bitwiseXOR(F.col("mark")))).alias("middle"))
 
 
-def _spanning_links(marks: list[int]) -> Iterator[tuple[int, int]]:
+def _spanning_links(marks: np.ndarray) -> Iterator[tuple[int, int]]:
     """A spanning forest of the near pairs among ``marks``."""
-    left = np.array(marks, np.uint64)
+    left = marks
     while len(left):
         reached, left = [left[0]], left[1:]
         while reached and len(left):
@@ -107,14 +109,38 @@ def _spanning_links(marks: list[int]) -> Iterator[tuple[int, int]]:
             left = left[~near]
 
 
-def _link_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_groups(variants: np.ndarray, marks: np.ndarray, paired_up_to: int) -> pa.RecordBatch:
+    """Links (u, v) within each group of one variant; members of crowded groups come without ``v``."""
+    starts = np.flatnonzero(np.append(True, variants[1:] != variants[:-1])) if len(variants) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(starts, len(variants)))
+    crowded = marks[np.repeat(sizes > max(paired_up_to, 2), sizes)]
+    # Most shared variants are chance meetings of two.
+    two = starts[sizes == 2]
+    two = two[np.bitwise_count(marks[two] ^ marks[two + 1]) <= MAX_BITS] if len(two) else two
+    some = (sizes > 2) & (sizes <= paired_up_to)
+    pairs = [p for a, n in zip(starts[some].tolist(), sizes[some].tolist()) for p in _spanning_links(marks[a:a + n])]
+    found = np.array(pairs, np.uint64).reshape(-1, 2)
+    u = np.concatenate([marks[two], found[:, 0], crowded]).view(np.int64)
+    v = np.concatenate([marks[two + 1], found[:, 1], crowded]).view(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(u), pa.array(v, mask=np.arange(len(v)) >= len(v) - len(crowded))], ["u", "v"])
+
+
+def _link_sorted(batches: Iterator[pa.RecordBatch], paired_up_to: int) -> Iterator[pa.RecordBatch]:
+    """Links of fingerprints sorted by variant, a batch at a time."""
+    variants, marks = np.zeros(0, np.int32), np.zeros(0, np.uint64)
     for batch in batches:
-        flat = batch.column(0)
-        marks = flat.flatten().to_numpy(zero_copy_only=False).view(np.uint64).tolist()
-        ends = np.cumsum(flat.value_lengths().to_numpy(zero_copy_only=False)).tolist()
-        pairs = [p for a, b in zip([0, *ends[:-1]], ends) for p in _spanning_links(marks[a:b])]
-        found = np.array(pairs, np.uint64).reshape(-1, 2).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["u", "v"])
+        variants = np.append(variants, batch.column(0).to_numpy())
+        marks = np.append(marks, batch.column(1).to_numpy().view(np.uint64))
+        if not len(variants):
+            continue
+        # The last group may go on in the next batch.  Of a crowded one, enough stay to tell that it is.
+        last = int(np.searchsorted(variants, variants[-1]))
+        done = max(last, len(variants) - max(paired_up_to, 2) - 1)
+        yield _link_groups(variants[:last], marks[:last], paired_up_to)
+        if done > last:
+            yield pa.RecordBatch.from_arrays([pa.array(marks[last:done].view(np.int64)), pa.nulls(done - last, pa.int64())], ["u", "v"])
+        variants, marks = variants[done:], marks[done:]
+    yield _link_groups(variants, marks, paired_up_to)
 
 
 def links(marks: DataFrame, paired_up_to: int = PAIRED_UP_TO) -> DataFrame:
@@ -124,24 +150,16 @@ def links(marks: DataFrame, paired_up_to: int = PAIRED_UP_TO) -> DataFrame:
     is an edge itself.
     """
     tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = _entries(marks.repartition(tasks, "mark"))
-    shared = cut_lineage(entries.groupBy("bit", "rest").agg(
-        F.count(F.lit(1)).alias("n"), F.min("mark").alias("u"), F.max("mark").alias("v")).where(F.col("n") > 1))
-    # Most shared entries are chance meetings of two, and the smallest and largest are these two.
-    near = F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= MAX_BITS
-    pairs = shared.where((F.col("n") == 2) & near).select("u", "v")
-    groups = (
-        entries.join(shared.where(F.col("n").between(3, paired_up_to)).select("bit", "rest"), ["bit", "rest"])
-        .groupBy("bit", "rest").agg(F.collect_list("mark").alias("marks")).select("marks")
-    )
-    edges = pairs.unionByName(groups.mapInArrow(_link_groups, "u long, v long"))
-    crowded = shared.where(F.col("n") > max(paired_up_to, 2))
+    variants = _variants(marks.repartition(tasks, "mark")).select("variant", "mark")
+    dealt = variants.repartition(tasks, "variant").sortWithinPartitions("variant")
+    found = cut_lineage(dealt.mapInArrow(lambda batches: _link_sorted(batches, paired_up_to), "u long, v long").distinct())
+    edges, crowded = found.where(F.col("v").isNotNull()), found.where(F.col("v").isNull())
     if not crowded.isEmpty():
-        around = _midpoints(entries.join(crowded, ["bit", "rest"], "left_semi").select("mark").distinct())
-        centres = around.groupBy("middle").agg(F.min("mark").alias("v")).where(F.col("v").isNotNull())
+        around = _midpoints(crowded.select(F.col("u").alias("mark")))
+        centres = around.groupBy("middle").agg(F.min("mark").alias("v")).hint("merge")
         edges = edges.unionByName(around.join(centres, "middle").where(F.col("mark") != F.col("v"))
-                                  .select(F.col("mark").alias("u"), "v"))
-    return edges.distinct()
+                                  .select(F.col("mark").alias("u"), "v")).distinct()
+    return edges
 
 
 def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4,
@@ -156,12 +174,12 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     # Stored, so that Spark deals the few distinct fingerprints out anew before each becomes many entries.
     least = cut_lineage(rows.groupBy(F.col("fingerprint").alias("mark")).agg(F.min("id").alias("least")))
     found = components(links(least.select("mark"), paired_up_to))
-    members = least.join(found, least["mark"] == found["node"], "left").select(
+    members = least.join(found.hint("merge"), least["mark"] == found["node"], "left").select(
         "mark", "least", F.coalesce("component", "mark").alias("group"))
     members = cut_lineage(members)
-    ids = members.groupBy("group").agg(F.min("least").alias("component_id"))
+    ids = members.groupBy("group").agg(F.min("least").alias("component_id")).hint("merge")
     named = members.join(ids, "group").select("mark", "component_id")
-    return rows.join(named, rows["fingerprint"] == named["mark"]).select(
+    return rows.join(named.hint("merge"), rows["fingerprint"] == named["mark"]).select(
         F.col("id").alias(doc_id), "fingerprint", "component_id")
 
 

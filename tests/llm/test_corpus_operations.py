@@ -9,6 +9,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -91,6 +93,28 @@ def _repeated(parts, width):
     return [{k for j in range(len(p) - width + 1) if seen[p[j:j + width]] > 1 for k in range(j, j + width)} for p in parts]
 
 
+def test_near_groups_send_no_relation_to_the_driver(docs):
+    groups = simhash.near_groups(docs)
+    groups.collect()
+    assert "BroadcastHashJoin" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
+def test_links_do_not_depend_on_batches():
+    rng = np.random.default_rng(3)
+    variants = np.sort(np.repeat(np.arange(40, dtype=np.int32), rng.integers(1, 30, 40)))
+    marks = rng.integers(0, 1 << 6, len(variants))
+
+    def linked(size):
+        batches = [pa.RecordBatch.from_arrays([pa.array(variants[i:i + size]), pa.array(marks[i:i + size])], ["variant", "mark"])
+                   for i in range(0, len(variants), size)]
+        return sorted((r["u"], r["v"] or -1, r["v"] is None) for b in simhash._link_sorted(iter(batches), 12) for r in b.to_pylist())
+
+    whole = linked(len(variants))
+    crowded = sum(n for n in np.bincount(variants) if n > 12)
+    assert sum(lone for *_, lone in whole) == crowded
+    assert linked(1) == linked(7) == whole
+
+
 @pytest.mark.parametrize("bucket_bytes", [2_000, 24_000_000])
 def test_repeated_strings_and_passages(docs, rows, empty, monkeypatch, bucket_bytes):
     monkeypatch.setattr(repeats, "BUCKET_BYTES", bucket_bytes)
