@@ -194,8 +194,8 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     groups = near_groups(rows.select(ROW, text), ROW, text, shingle_words)
     first = cut_lineage(groups.where(F.col(ROW) == F.col("component_id")).groupBy(ROW).agg(
         (F.count(F.lit(1)) > 1).alias("repeated")))
-    kept = rows.join(first.where(~F.col("repeated")), ROW, "left_semi")
+    kept = rows.join(first.where(~F.col("repeated")).hint("merge"), ROW, "left_semi")
     repeated = first.where("repeated")
     if not repeated.isEmpty():
-        kept = kept.unionByName(rows.join(repeated, ROW, "left_semi").dropDuplicates([doc_id, text]))
+        kept = kept.unionByName(rows.join(repeated.hint("merge"), ROW, "left_semi").dropDuplicates([doc_id, text]))
     return kept.select(*[f"`{c}`" for c in docs.columns])

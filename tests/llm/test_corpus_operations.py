@@ -93,10 +93,11 @@ def _repeated(parts, width):
     return [{k for j in range(len(p) - width + 1) if seen[p[j:j + width]] > 1 for k in range(j, j + width)} for p in parts]
 
 
-def test_near_groups_send_no_relation_to_the_driver(docs):
-    groups = simhash.near_groups(docs)
-    groups.collect()
-    assert "BroadcastHashJoin" not in groups._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("work", [simhash.near_groups, simhash.keep_one_per_group])
+def test_near_duplicates_send_no_relation_to_the_driver(docs, work):
+    found = work(docs)
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_links_do_not_depend_on_batches():
