@@ -154,7 +154,12 @@ class Search:
                       for bucket, at in self._dealt(lead, then)], MESSAGE)
 
     def sort_runs(self, messages: pa.Table) -> pa.Table:
-        """Sort a bucket's runs and settle what their neighbours tell."""
+        """Sort a bucket's runs and settle what their neighbours tell.
+
+        Which of several equal runs stays open must not depend on the order in which messages
+        arrive, as Spark may ask a bucket again after the open runs were sent.
+        """
+        messages = messages.sort_by("block")
         leads = [np.frombuffer(k.as_py(), np.uint64) for k in messages["keys"]]
         sizes = [len(x) for x in leads]
         rest = [m.as_py() for m in messages["more"]]

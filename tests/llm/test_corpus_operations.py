@@ -142,6 +142,19 @@ def test_strings_repeat_alike_sorted_in_portions_or_compared_across(docs, rows,
     assert got == {i: (len(out), sum(k - 1 not in out for k in out)) for i, out in enumerate(gone)}
 
 
+def test_open_runs_do_not_depend_on_the_order_of_messages():
+    rng = random.Random(8)
+    begin, shared, end = ("".join(rng.choices("abcdefgh", k=60)) for _ in range(3))
+    search = suffixes.Search(40, 1, np.zeros(0, np.int64))
+    texts = [begin + shared, begin + shared, shared + end, shared + end, begin + shared + end]
+    sent = pa.concat_tables([search.send_runs(pa.table({"block": [i], "text": pa.array([t])})) for i, t in enumerate(texts)])
+
+    def answers(order):
+        return {r["block"]: r["marks"] for r in search.sort_runs(sent.take(order)).to_pylist()}
+
+    assert answers([0, 1, 2, 3, 4]) == answers([4, 3, 2, 1, 0]) == answers([2, 0, 4, 1, 3])
+
+
 def test_equal_suffixes_match_brute_force():
     import numpy as np
 
