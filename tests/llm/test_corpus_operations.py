@@ -155,6 +155,30 @@ def test_open_runs_do_not_depend_on_the_order_of_messages():
     assert answers([0, 1, 2, 3, 4]) == answers([4, 3, 2, 1, 0]) == answers([2, 0, 4, 1, 3])
 
 
+def test_blocks_find_their_answers_when_buckets_are_asked_again():
+    rng = random.Random(8)
+    begin, shared, end = ("".join(rng.choices("abcdefgh", k=400)) for _ in range(3))
+    texts = [begin + shared, begin + shared, shared + end, shared + end, begin + end]
+    blocks = [pa.table({"block": [i], "id": [i], "text": pa.array([t]), "copies": [1]}) for i, t in enumerate(texts)]
+    search = suffixes.Search(40, 4, np.array([1 << 58, 1 << 59, 1 << 60]))
+
+    def asked(sent, answer, order):
+        rows = pa.concat_tables(sent).to_pylist()[::order]
+        buckets = {(r["step"], r["bucket"]): [] for r in rows}
+        for r in rows:
+            buckets[r["step"], r["bucket"]].append(tuple(r.values()))
+        return pa.concat_tables([answer(repeats.table(b, repeats.MESSAGE)) for b in buckets.values()])
+
+    def of(replies, block):
+        return replies.filter(pa.array([b == block for b in replies["block"].to_pylist()]))
+
+    sent = [search.send_runs(b) for b in blocks]
+    first, again = asked(sent, search.sort_runs, 1), asked(sent, search.sort_runs, -1)
+    opened = asked([search.send_open(b, of(first, i)) for i, b in enumerate(blocks)], search.compare, 1)
+    found = [search.cut(b, of(pa.concat_tables([again, opened]), i)).to_pylist()[0] for i, b in enumerate(blocks)]
+    assert [r["n_removed"] for r in found] == [len(places) for places in _repeated(texts, 40)]
+
+
 def test_equal_suffixes_match_brute_force():
     import numpy as np
 
