@@ -44,6 +44,9 @@ from staylens.runtime import cut_lineage, ship_package
 
 # Shard states travel in blocks of this many numbers, each averaged by one task.
 STATE_BLOCK = 65_536
+# Rows of a shard unless the number of shards is given: hundreds of steps between two averages, and
+# more shards, not longer ones, as tables grow.
+SHARD_ROWS = 20_000
 
 
 def feature_matrix(col: pa.Array, dim: int) -> np.ndarray:
@@ -149,8 +152,9 @@ class FitConfig:
     loss: str | None = "mse"
     batch_size: int = 64
     seed: int = 42
-    # Parts of the training rows fitted side by side and then averaged.
-    shards: int = 2
+    # Parts of the training rows fitted side by side and then averaged; None: two, or more where
+    # these would have over ``SHARD_ROWS`` rows.
+    shards: int | None = None
     # Times that shards are averaged in every epoch, each after an equal part of its rows.  Many small
     # shards take few steps between two averages, so more averages keep them learning.
     averages_per_epoch: int = 1
@@ -245,7 +249,7 @@ def fit(
         raise ValueError("no training rows")
     dim = len(base.select("features").first()[0])
     _check_inputs(base, dim, list(feature_names))
-    shards = config.shards
+    shards = max(2, math.ceil(n_train / SHARD_ROWS)) if config.shards is None else config.shards
     if shards < 1:
         raise ValueError("shards must be at least 1")
     if config.averages_per_epoch < 1:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.jobs import modeling
 from staylens.jobs.spark_sql import HOSPITAL_STAYS_SQL
+from staylens.model import regressor
 from staylens.model.regressor import FitConfig, fit
 from staylens.operators.aggregates import exact_quantiles
 from staylens.plans.prepare import indicator_names
@@ -64,6 +65,17 @@ def test_every_shard_count_fits_reproducibly(spark, shards):
     assert np.isfinite(first.model.theta).all()
 
 
+def test_shards_grow_with_the_rows(spark, monkeypatch):
+    rows = spark.range(60).select(
+        F.col("id").alias("icustay_id"), F.array((F.col("id") / 60).cast("float")).alias("features"),
+        F.col("id").cast("float").alias("label"))
+    thetas = {n: fit(rows, FitConfig(hidden_dims=(4,), epochs=1, shards=n)).model.theta.tobytes() for n in (2, 6)}
+    config = FitConfig(hidden_dims=(4,), epochs=1)
+    assert fit(rows, config).model.theta.tobytes() == thetas[2]
+    monkeypatch.setattr(regressor, "SHARD_ROWS", 10)
+    assert fit(rows, config).model.theta.tobytes() == thetas[6]
+
+
 def test_training_set_from_sql_keeps_every_valid_row(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     rows = modeling.training_set_from_sql(spark, base).collect()
