@@ -157,7 +157,8 @@ class Search:
         """Sort a bucket's runs and settle what their neighbours tell.
 
         Which of several equal runs stays open must not depend on the order in which messages
-        arrive, as Spark may ask a bucket again after the open runs were sent.
+        arrive or on how a machine sorts ties, as Spark may ask a bucket again, elsewhere too,
+        after the open runs were sent.
         """
         messages = messages.sort_by("block")
         leads = [np.frombuffer(k.as_py(), np.uint64) for k in messages["keys"]]
@@ -174,8 +175,10 @@ class Search:
         repeated = np.bincount(run, 1 + twice[order])[run] > 1
         low, high = self._range(a)
         different, spans = np.bincount(group, new_run)[group], high - low > 1
-        # One of several equal runs speaks for all of them.
-        is_open = new_run & ((different > 1) | spans)
+        # The first that was sent of several equal runs speaks for all of them.
+        speaks = np.zeros(len(order), bool)
+        speaks[np.minimum.reduceat(order, np.flatnonzero(new_run))] = True
+        is_open = speaks[order] & ((different > 1) | spans)
         answer = REPEATED * repeated + OPEN * is_open + ACROSS * (is_open & (spans | (different > self.sorted_runs)))
         answers = np.empty(len(order), np.uint8)
         answers[order] = answer

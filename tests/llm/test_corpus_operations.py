@@ -179,6 +179,17 @@ def test_blocks_find_their_answers_when_buckets_are_asked_again():
     assert [r["n_removed"] for r in found] == [len(places) for places in _repeated(texts, 40)]
 
 
+def test_open_runs_do_not_depend_on_how_ties_are_sorted(monkeypatch):
+    rng = random.Random(9)
+    begin, shared, end = ("".join(rng.choices("abcdefgh", k=60)) for _ in range(3))
+    search = suffixes.Search(40, 1, np.zeros(0, np.int64))
+    texts = [begin + shared, begin + shared, shared + end, shared + end, begin + shared + end]
+    sent = pa.concat_tables([search.send_runs(pa.table({"block": [i], "text": pa.array([t])})) for i, t in enumerate(texts)])
+    first = search.sort_runs(sent)
+    monkeypatch.setattr(suffixes, "multikey_order", lambda lead, then: np.lexsort((-np.arange(len(lead)), then, lead)))
+    assert search.sort_runs(sent) == first
+
+
 def test_equal_suffixes_match_brute_force():
     import numpy as np
 
