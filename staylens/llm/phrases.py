@@ -66,19 +66,16 @@ def _lead_windows(texts: list[bytes], width: int) -> tuple[pa.Array, list[np.nda
 
 
 def _counted(width: int):
-    """Task that turns (lang, text) rows into (lang, head, last, n): windows with their counts in the task."""
-    schema = pa.schema([("lang", pa.string()), ("head", pa.string()), ("last", pa.string()), ("n", pa.int64())])
+    """Task that turns (lang, text) rows into (lang, window, n): windows, a space after each word, with their counts in the task."""
+    schema = pa.schema([("lang", pa.string()), ("window", pa.string()), ("n", pa.int64())])
 
     def rows(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         words, columns, counts = _lead_windows(texts, width)
         spelled = pa.concat_arrays([words, pa.array([b""], pa.binary())])
         for at in range(0, len(counts), 100_000):
-            part = [spelled.take(pa.array(c[at:at + 100_000])) for c in columns]
-            head = part[0] if width == 2 else pc.binary_join_element_wise(*part[:-1], b"")
-            last = pc.if_else(pc.equal(pc.binary_length(part[-1]), 0), pa.scalar(None, pa.binary()), part[-1])
+            window = pc.binary_join_element_wise(*[spelled.take(pa.array(c[at:at + 100_000])) for c in columns], b"")
             n = pa.array(counts[at:at + 100_000])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(n)), head.cast(pa.string()), last.cast(pa.string()), n.cast(pa.int64())], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), window.cast(pa.string()), n.cast(pa.int64())], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
@@ -104,12 +101,15 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int, text: str = "
     ship_package(docs.sparkSession)
     pieces = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                          whole_text(text).cast("binary").alias("text"))
-    windows = pieces.mapInArrow(_counted(max_words), "lang string, head string, last string, n long")
-    # All windows with the same head meet in one task, already counted in the tasks they come from.
-    whole = windows.repartition("lang", "head").groupBy("lang", "head", "last").agg(F.sum("n").alias("n"))
-    cut = whole.groupBy("lang", "head", F.when(F.col("n") >= min_count, F.col("last")).alias("last")).agg(
+    windows = pieces.mapInArrow(_counted(max_words), "lang string, window string, n long")
+    # All windows with the same head, their words but the last, meet in one task, already counted in the tasks
+    # they come from.  Heads are taken again from the windows there: as a column they would add a quarter to the shuffle.
+    head = F.substring_index("window", " ", max(1, max_words - 1))
+    dealt = windows.repartition("lang", head).select("lang", head.alias("head"), "window", "n")
+    whole = dealt.groupBy("lang", "head", "window").agg(F.sum("n").alias("n"))
+    cut = whole.groupBy("lang", "head", F.when(F.col("n") >= min_count, F.col("window")).alias("window")).agg(
         F.sum("n").alias("n"), F.sum(F.sum("n")).over(Window.partitionBy("lang", "head")).alias("of_head"))
-    words = F.split(F.rtrim(F.concat("head", F.coalesce("last", F.lit("")))), " ")
+    words = F.split(F.rtrim(F.coalesce("window", "head")), " ")
     known = F.when(F.col("of_head") >= min_count, words).otherwise(F.slice(words, 1, max(1, max_words - 2)))
     names = [f"w{i}" for i in range(1, max_words + 1)]
     columns = [F.get("words", F.lit(i)).alias(name) for i, name in enumerate(names)]

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,12 @@ def _phrases(rows, max_words, least, top):
     return out
 
 
+def test_tasks_send_each_window_as_one_string():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": pa.array([b"A b c. A b c"], pa.binary())})
+    sent = pa.Table.from_batches(phrases._counted(3)([batch])).to_pylist()
+    assert sorted(tuple(row.values()) for row in sent) == [("en", "a b c ", 2), ("en", "b c ", 2), ("en", "c ", 2)]
+
+
 @pytest.mark.parametrize("max_words, top, counted_bytes", [(2, 2000, 16_000_000), (3, 5, 16_000_000), (3, 2000, 500), (4, 2000, 16_000_000)])
 def test_collocations_equal_all_ngrams_counted(spark, monkeypatch, max_words, top, counted_bytes):
     monkeypatch.setattr(phrases, "COUNTED_BYTES", counted_bytes)
