@@ -301,10 +301,7 @@ def fit(
                     )
 
                 def take(st, k):
-                    xs = np.concatenate(st["px"])
-                    ys = np.concatenate(st["py"])
-                    xb, yb = xs[:k], ys[:k]
-                    st["px"], st["py"] = ([xs[k:]], [ys[k:]]) if k < len(xs) else ([], [])
+                    (xb, st["px"]), (yb, st["py"]) = _first_rows(st["px"], k), _first_rows(st["py"], k)
                     st["steps"] += 1
                     l, g = train_step_gradient(arch_, st["theta"], xb, yb, loss_, dropout, st["rng"])
                     adamw_update(st["theta"], st["m"], st["v"], g, step0 + st["steps"], lr, wd)
@@ -364,6 +361,12 @@ def fit(
     return FitResult(RegressorModel(arch, final, list(feature_names)), history, best_epoch)
 
 
+def _first_rows(parts: list[np.ndarray], k: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The first ``k`` rows of ``parts`` and those left; rows are copied only to join several parts."""
+    whole = parts[0] if len(parts) == 1 else np.concatenate(parts)
+    return whole[:k], [whole[k:]] if k < len(whole) else []
+
+
 def _in_part(order: Column, part: int, parts: int) -> Column:
     """Whether a digest lies in the ``part``-th of ``parts`` equal ranges."""
     place = F.conv(F.substring(order, 1, 8), 16, 10).cast("long") * parts

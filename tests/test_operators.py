@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.losses import loss_summary
 from staylens.model.network import Architecture, initial_parameters, numerical_gradient, train_step_gradient
-from staylens.model.regressor import EarlyStopping
+from staylens.model.regressor import EarlyStopping, _first_rows
 from staylens.operators.joins import interval_join
 from staylens.operators.ranking import exact_positions, hash_order
 from staylens.plans.prepare import Preprocessor, fill_statistics, indicator_names, label_filter
@@ -244,3 +244,12 @@ def test_size_checked_decides_like_a_fresh_count(spark):
         # A frame not proven in the block is counted as usual.
         assert sized_broadcast(spark.range(7), 10) is not None
     assert inside == outside == [True, False, True]
+
+
+def test_mini_batches_do_not_copy_the_rows_that_wait():
+    rows = np.arange(10.0)
+    batch, left = _first_rows([rows], 4)
+    assert batch.tolist() == [0, 1, 2, 3] and np.shares_memory(left[0], rows)
+    batch, left = _first_rows([*left, np.arange(10.0, 12.0)], 7)
+    assert batch.tolist() == [4, 5, 6, 7, 8, 9, 10] and left[0].tolist() == [11]
+    assert _first_rows(left, 1)[1] == []
