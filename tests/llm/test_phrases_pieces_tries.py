@@ -96,6 +96,31 @@ def test_failed_places_are_taken_back(vocabulary):
     assert codec.decode([codec.bytes[0xE2], codec.bytes[0x96], codec.ids["a"]]) == "��a"
 
 
+def test_new_short_words_are_merged_together(vocabulary, monkeypatch):
+    with open(vocabulary, "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    monkeypatch.setattr(codec, "cut", None)  # cuts one word at a time
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdeinorsté", k=rng.randint(1, 40))) for _ in range(3000)]
+    expected = [codec.ids[piece] for word in words for piece in codec.merged(pieces.SPACE + word)]
+    assert list(codec.encode([" ".join(words)])) == [*expected, codec.end]
+
+
+def test_forgotten_words_are_merged_again(vocabulary, monkeypatch):
+    import sentencepiece
+
+    monkeypatch.setattr(pieces, "REMEMBERED", 40)
+    monkeypatch.setattr(pieces, "WORDS_AT_ONCE", 7)
+    with open(vocabulary, "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    rng = random.Random(6)
+    words = ["".join(rng.choices("aeinrst漢,", k=rng.randint(1, 9))) for _ in range(200)] + ["tion" * 30]
+    texts = ["", *(" ".join(rng.choices(words, k=rng.randint(0, 30))) for _ in range(200)), " ".join(words), ""]
+    library = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
+    assert list(codec.encode(texts)) == [i for text in texts for i in library.encode(text, add_eos=True)]
+    assert len(codec.remembered) < 60 and not any(len(word) > 64 for word in codec.remembered)
+
+
 def _trie(turns, conversations):
     told = {c: [] for c in conversations}
     for c, turn, role, text in turns:
